@@ -46,7 +46,7 @@ def is_valid(value: Column, fill: Column) -> Column:
 def fill_lookup(variable_attrs: DataFrame) -> DataFrame:
     """(product_kind, variable) -> fill, the declared fill winning over missing_value.
 
-    A handful of rows per product kind; callers broadcast it.
+    A handful of rows per product kind; callers broadcast it after a size check.
     """
     return variable_attrs.select(
         "product_kind",

@@ -18,6 +18,7 @@ from stormnest.operators.calendar import parse_cases, segments
 from stormnest.operators.fields import current_values, with_metadata
 from stormnest.operators.mesh import interior_flag
 from stormnest.operators.spatial import nearest
+from stormnest.session import small_lookup
 
 TRIAL_RUN = "exp110"
 PRODUCTION_RUN = "exp111"
@@ -132,7 +133,7 @@ def blend_fields(grid_values: DataFrame, mesh_cells: DataFrame, variable_attrs:
     """Blend the previous segment's value at the nearest source cell into the background."""
     overlap = mesh_overlap(mesh_cells)
     weights = blend_weights(mesh_cells, overlap)
-    policy = F.broadcast(blend_policy(variable_attrs).filter(F.col("action") == "blend").select("variable"))
+    policy = small_lookup(blend_policy(variable_attrs).filter(F.col("action") == "blend").select("variable"))
     bg = nest_state(grid_values, storm_cases, TRIAL_RUN, "start").join(policy, on="variable", how="left_semi")
     bg = bg.select(*NEST, "ts", "variable", "level", F.col("element_id").alias("cell_id"),
                    F.col("value").alias("bg"))
@@ -187,7 +188,7 @@ def remap_idw(grid_values: DataFrame, mesh_cells: DataFrame, variable_attrs: Dat
 
 def cell_variables(values: DataFrame, variable_attrs: DataFrame) -> DataFrame:
     """Values of variables that live on cells (anything not on the edge dimension)."""
-    edge_vars = F.broadcast(variable_attrs.filter(F.array_contains("dims", "ncells_2"))
+    edge_vars = small_lookup(variable_attrs.filter(F.array_contains("dims", "ncells_2"))
                             .select("variable").distinct())
     return values.join(edge_vars, on="variable", how="left_anti")
 

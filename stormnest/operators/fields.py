@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormnest.functions.values import PARENT_MESH_ID, fill_lookup, is_valid, metadata_kind
+from stormnest.session import small_lookup
 
 VALUE_KEY = ["mesh_id", "run", "ts", "variable", "level", "element_id"]
 
@@ -32,7 +33,7 @@ def with_metadata(values: DataFrame, variable_attrs: DataFrame,
     Metadata is a fixed per-variable lookup (tens of rows), so it is
     broadcast. Variables without metadata get NULLs.
     """
-    meta = F.broadcast(fill_lookup(variable_attrs))
+    meta = small_lookup(fill_lookup(variable_attrs))
     v = values.withColumn("product_kind", metadata_kind(F.col("mesh_id"), parent_mesh_id))
     return v.join(meta, on=["product_kind", "variable"], how="left")
 
@@ -101,7 +102,7 @@ def attach_mesh(grid_values: DataFrame, variable_attrs: DataFrame, mesh_cells: D
     """Every value with its element's position; ``matched`` reports elements missing from the mesh."""
     edge_vars = variable_attrs.filter(F.array_contains("dims", "ncells_2")).select("variable").distinct() \
         .withColumn("_edge", F.lit(True))
-    v = grid_values.join(F.broadcast(edge_vars), on="variable", how="left").withColumn(
+    v = grid_values.join(small_lookup(edge_vars), on="variable", how="left").withColumn(
         "location", F.when(F.col("_edge"), "edge").otherwise("cell")).drop("_edge")
     from stormnest.operators.mesh import read_mesh
     geo = read_mesh(mesh_cells, mesh_edges).select(

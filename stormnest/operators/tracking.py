@@ -24,7 +24,6 @@ M_PER_DEG = EARTH_RADIUS_KM * 1000.0 * math.pi / 180.0
 DEFAULT_SMOOTH_KM = 100.0
 DEFAULT_THRESHOLD = 5e-5  # 1/s, smoothed relative vorticity
 DEFAULT_LINK_KM = 500.0
-MAX_LABEL_ROUNDS = 200
 
 
 def _gather(df: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -107,13 +106,20 @@ def detect_features(smoothed: DataFrame, value: str = "vorticity",
     nodes = cut_lineage(above.select(*GRID, "lon", "lat", value,
                                      (F.col("iy").cast("long") * F.lit(1 << 31) + F.col("ix")).alias("label")))
     labels = nodes.select(*GRID, "label")
-    for _ in range(MAX_LABEL_ROUNDS):
+    node_id = F.col("iy").cast("long") * F.lit(1 << 31) + F.col("ix")
+    while True:
         spread = F.array(*[F.struct((F.col("ix") + dx).alias("tx"), (F.col("iy") + dy).alias("ty"))
                            for dx, dy in ((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))])
         sent = labels.select("ts", "label", F.explode(spread).alias("m")).select(
             "ts", F.col("m.tx").alias("ix"), F.col("m.ty").alias("iy"), "label")
         best = sent.groupBy(*GRID).agg(F.min("label").alias("new"))
         merged = labels.join(best, on=GRID, how="inner").select(*GRID, "label", "new")
+        # Shortcut: a label names a member of the same region, so a point may
+        # also take that member's new label; long regions then need far fewer
+        # rounds than their diameter.
+        jump = merged.select("ts", node_id.alias("new"), F.col("new").alias("_via"))
+        merged = merged.join(jump, on=["ts", "new"], how="left").select(
+            *GRID, "label", F.least("new", F.coalesce("_via", "new")).alias("new"))
         merged = cut_lineage(merged)
         if merged.filter(F.col("new") < F.col("label")).isEmpty():
             break

@@ -2,17 +2,21 @@
 
 Jobs that store products or cut lineage need a folder every executor can
 reach. It comes from the session: ``stormnest.output.dir`` if set, else a
-``stormnest`` folder under ``spark.checkpoint.dir``. Only when neither is set
-(a local test session) is a fresh folder made and registered as the session's
-checkpoint directory.
+``stormnest`` folder under ``spark.checkpoint.dir``. Only a local session
+(tests, a laptop) may leave both unset; it then gets a fresh folder,
+registered as its checkpoint directory. A cluster session without
+``spark.checkpoint.dir`` is an error, since a folder on one machine is not
+visible to the executors.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "stormnest.output.dir"
 
@@ -33,6 +37,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: on a cluster it must name a folder every "
+                "executor can reach (for example on HDFS or object storage)")
         current = tempfile.mkdtemp(prefix="stormnest-ckpt-")
         sc.setCheckpointDir(current)
         spark.conf.set("spark.checkpoint.dir", current)
@@ -50,11 +58,32 @@ def output_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder.
+    """Store ``df`` as a Parquet stage in the shared checkpoint folder and read it back.
 
-    Used by iterative operators (breadth-first search, radius doubling) so
-    their plans stay short and a lost executor does not recompute every
-    earlier round.
+    Used by iterative operators (breadth-first search, radius doubling, label
+    propagation) so each round starts from a short plan and a lost executor
+    does not recompute earlier rounds. A stored table is used rather than
+    ``DataFrame.checkpoint``, whose result keeps the constraints of the plan
+    it came from: in loops that join a table to itself those constraints
+    multiply every round and planning time grows exponentially.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "stormnest-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# Fixed lookups (variable metadata, land-use classes, output streams) hold
+# tens to hundreds of rows; anything past this bound is joined by shuffle.
+LOOKUP_MAX_ROWS = 100_000
+
+
+def small_lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The row count is checked first, so a lookup that unexpectedly grows falls
+    back to a shuffle join instead of flooding every executor's memory.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
\ No newline at end of file

@@ -30,3 +30,27 @@ def test_storm_track_recovered(spark, sf01):
     observed = clean_track(t.track_fixes).filter("source = 'observed'")
     best = tracking.score_tracks(tracks, observed).filter("rank = 1").collect()
     assert best and all(r.mean_km < 100 and r.n_common >= 5 for r in best)
+
+
+def test_long_winding_region_is_one_feature(spark):
+    """A serpentine region far longer than any fixed round budget stays one feature.
+
+    Rows 0, 2, ..., 18 are filled across 40 columns and joined at alternating
+    ends, giving a 4-connected path of about 420 points; a lone point in a
+    second frame and a detached blob in the first are their own features.
+    """
+    import datetime as dt
+
+    t0, t1 = dt.datetime(2020, 9, 8), dt.datetime(2020, 9, 8, 1)
+    pts = set()
+    for row in range(10):
+        y = 2 * row
+        pts.update((x, y) for x in range(40))
+        if row < 9:
+            pts.add((39 if row % 2 == 0 else 0, y + 1))
+    rows = [(t0, x, y, 0.1 * x, 0.1 * y, 1.0) for x, y in sorted(pts)]
+    rows += [(t0, 60, 60, 6.0, 6.0, 2.0), (t0, 61, 60, 6.1, 6.0, 2.0), (t1, 5, 5, 0.5, 0.5, 3.0)]
+    frames = spark.createDataFrame(rows, "ts timestamp, ix int, iy int, lon double, lat double, vorticity double")
+    feats = tracking.detect_features(frames, threshold=0.5).orderBy("ts", "feature_id").collect()
+    assert [(r.ts, r.points) for r in feats] == [(t0, len(pts)), (t0, 2), (t1, 1)]
+    assert feats[0].feature_id == 0 and feats[2].vorticity == 3.0
