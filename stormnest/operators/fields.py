@@ -9,6 +9,8 @@ final step, so a resent snapshot never funnels through one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,19 @@ from stormnest.session import small_lookup
 VALUE_KEY = ["mesh_id", "run", "ts", "variable", "level", "element_id"]
 
 
-def current_values(grid_values: DataFrame) -> DataFrame:
-    """Latest-written value per key; exact repeats count once."""
+def current_values(grid_values: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Latest-written value per key; exact repeats count once.
+
+    With ``spread_by`` (columns of the key), rows are first hash-partitioned
+    on those columns into ``spark.sql.shuffle.partitions`` parts. The
+    de-duplication and a following join on the same columns then share that
+    one shuffle, and the explicit count stops adaptive execution from merging
+    partitions ahead of a join that multiplies every row (a remap fans each
+    source value out to every target cell it feeds).
+    """
+    if spread_by:
+        parts = int(grid_values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        grid_values = grid_values.repartition(parts, *spread_by)
     return grid_values.groupBy(*VALUE_KEY).agg(
         F.max_by("value", "written_at").alias("value"),
         F.max("written_at").alias("written_at"),

@@ -109,7 +109,7 @@ def parent_to_nests(mesh_cells: DataFrame, parent_mesh_id: str = PARENT_MESH_ID)
 def driving_cell_values(grid_values: DataFrame, variable_attrs: DataFrame,
                         parent_mesh_id: str = PARENT_MESH_ID) -> DataFrame:
     """Current parent-mesh values of cell variables with a validity flag."""
-    cur = current_values(grid_values.filter(F.col("mesh_id") == parent_mesh_id))
+    cur = current_values(grid_values.filter(F.col("mesh_id") == parent_mesh_id), spread_by=["element_id"])
     m = with_metadata(cur, variable_attrs, parent_mesh_id)
     on_edges = F.coalesce(F.array_contains(F.col("dims"), "ncells_2"), F.lit(False))
     return m.filter(~on_edges).select(
