@@ -114,12 +114,19 @@ def nest_state(grid_values: DataFrame, storm_cases: DataFrame, run: str, at: str
     With ``segment_shift=1`` the state of segment k - 1 is keyed to segment k
     and taken at segment k's start time.
     """
-    vals = current_values(grid_values.filter(F.col("run") == run))
-    vals = vals.select("*", *nest_keys(F.col("mesh_id"))).filter(F.col("case_id").isNotNull())
-    vals = vals.withColumn("segment", F.col("segment") + F.lit(segment_shift))
     cal = segments(parse_cases(storm_cases)).select(
         "case_id", F.col("segment").cast("int").alias("segment"),
         F.col("start_ts" if at == "start" else "end_ts").alias("ts"))
+    # Only the snapshots taken at the wanted time are de-duplicated: the time
+    # is part of the value key, so filtering first changes nothing but the
+    # shuffle, which shrinks to one snapshot per segment instead of all of them.
+    raw = grid_values.filter(F.col("run") == run)
+    keyed = raw.select("*", *nest_keys(F.col("mesh_id"))).filter(F.col("case_id").isNotNull())
+    wanted = cal.select("case_id", (F.col("segment") - F.lit(segment_shift)).alias("segment"), "ts")
+    raw = keyed.join(wanted, on=["case_id", "segment", "ts"], how="left_semi").select(*raw.columns)
+    vals = current_values(raw)
+    vals = vals.select("*", *nest_keys(F.col("mesh_id")))
+    vals = vals.withColumn("segment", F.col("segment") + F.lit(segment_shift))
     return vals.join(cal, on=["case_id", "segment", "ts"], how="inner")
 
 
