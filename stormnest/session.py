@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "stormnest.output.dir"
+STAGE_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -69,7 +70,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "stormnest-stages", uuid.uuid4().hex)
-    df.write.parquet(path)
+    # Small row groups: every writing task buffers one in memory, and stages
+    # are read back whole, so large groups buy nothing.
+    df.write.option("parquet.block.size", STAGE_ROW_GROUP_BYTES).parquet(path)
     return spark.read.parquet(path)
 
 
