@@ -83,3 +83,27 @@ SELECT product_kind, variable,
        list_transform(dims, lambda d: CASE WHEN d = 'cell' THEN 'ncells' ELSE d END) AS dims
 FROM variable_attrs
 """
+
+RANK_INVALID = f"""
+WITH profile AS ({INVALID_PROFILE}),
+ords AS (SELECT DISTINCT product_kind, variable, ordinal FROM variable_attrs)
+SELECT p.mesh_id, p.run, p.ts, p.written_at, p.variable, p.percent_invalid,
+       CAST(row_number() OVER (PARTITION BY p.mesh_id, p.run, p.ts, p.written_at
+                               ORDER BY p.percent_invalid DESC, o.ordinal ASC NULLS LAST, p.variable) AS INTEGER)
+         AS rank
+FROM profile p LEFT JOIN ords o
+  ON o.variable = p.variable
+ AND o.product_kind = CASE WHEN p.mesh_id = 'natl-r03b08-parent' THEN 'driving_input' ELSE 'model_state' END
+"""
+
+INVALID_VERDICT = f"""
+WITH profile AS ({INVALID_PROFILE}),
+totals AS (
+  SELECT mesh_id, run, ts, written_at, CAST(sum(total) AS BIGINT) AS total, CAST(sum(invalid) AS BIGINT) AS invalid
+  FROM profile GROUP BY mesh_id, run, ts, written_at
+)
+SELECT mesh_id, run, ts, written_at, total, invalid,
+       CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * invalid / total END AS percent_invalid,
+       CASE WHEN (CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * invalid / total END) > 0.1 THEN 1 ELSE 0 END AS code
+FROM totals
+"""

@@ -1,4 +1,4 @@
-"""Value-quality queries against reference SQL, plus the worked profile example."""
+"""Value-quality and model-value queries against reference SQL, plus the worked profile example."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 
 from sqlref import assert_same, run_sql
 from stormnest.operators import blend, fields, quality
+from stormnest.operators import fields_sql as F
 from stormnest.operators import quality_sql as Q
 from stormnest.sources.tables import Tables
 
@@ -19,6 +20,18 @@ CASES = [
     ("blend_policy", lambda t: blend.blend_policy(t.variable_attrs), Q.BLEND_POLICY, ["variable"]),
     ("normalize_dims", lambda t: fields.normalize_dims(t.variable_attrs), Q.NORMALIZE_DIMS,
      ["product_kind", "variable"]),
+    ("rank_invalid",
+     lambda t: quality.rank_invalid(quality.invalid_profile(t.grid_values, t.variable_attrs), t.variable_attrs),
+     Q.RANK_INVALID, ["mesh_id", "run", "ts", "written_at", "variable"]),
+    ("invalid_verdict", lambda t: quality.invalid_verdict(quality.invalid_profile(t.grid_values, t.variable_attrs)),
+     Q.INVALID_VERDICT, ["mesh_id", "run", "ts", "written_at"]),
+    ("select_variables", lambda t: fields.select_variables(t.grid_values), F.SELECT_VARIABLES, []),
+    ("renumber_levels", lambda t: fields.renumber_levels(t.grid_values, t.variable_attrs), F.RENUMBER_LEVELS,
+     ["mesh_id", "run", "ts", "level_kind", "level"]),
+    ("attach_static", lambda t: fields.attach_static(t.grid_values), F.ATTACH_STATIC,
+     ["mesh_id", "run", "ts", "variable", "level", "element_id"]),
+    ("attach_mesh", lambda t: fields.attach_mesh(t.grid_values, t.variable_attrs, t.mesh_cells, t.mesh_edges),
+     F.ATTACH_MESH, []),
 ]
 
 
