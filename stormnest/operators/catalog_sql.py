@@ -84,3 +84,102 @@ FROM per_domain
 UNION ALL
 SELECT case_id, CAST(segment AS INTEGER), CAST(domain AS INTEGER), kind, ts, path FROM per_segment
 """
+
+SIGNATURES = "('89484446', '43444601', '43444602')"
+
+# Path and status only: the message wording is free.
+PROBE_PRODUCTS = f"""
+WITH names AS ({PRODUCT_NAMES}),
+expected AS (SELECT DISTINCT path FROM names WHERE path NOT IN (SELECT path FROM product_files))
+SELECT path,
+       CASE WHEN size_bytes = 0 OR head_hex IS NULL OR head_hex NOT IN {SIGNATURES} THEN 'unreadable'
+            ELSE 'valid' END AS status
+FROM product_files
+UNION ALL
+SELECT path, 'missing' FROM expected
+"""
+
+AUDIT_PRODUCTS = f"""
+WITH names AS ({PRODUCT_NAMES}),
+{CASES_CTE},
+segdir AS (
+  SELECT w.case_id, w.segment, printf('/data/%s/seg%02d_%s/', w.project, w.segment, s.variant) AS dir
+  FROM windows w JOIN storm_cases s USING (case_id)
+),
+files AS (
+  SELECT path,
+         CASE WHEN size_bytes = 0 OR head_hex IS NULL OR head_hex NOT IN {SIGNATURES} THEN 'unreadable'
+              ELSE 'valid' END AS status
+  FROM product_files
+),
+per_domain AS (
+  SELECT n.case_id, n.segment, n.kind, n.domain, n.path, coalesce(f.status, 'missing') AS status
+  FROM names n LEFT JOIN files f USING (path)
+  WHERE n.kind IN ('grid', 'surface', 'ic')
+),
+bc_listed AS (
+  SELECT d.case_id, d.segment, f.path, f.status
+  FROM segdir d JOIN files f ON starts_with(f.path, d.dir || 'lbc/')
+  WHERE regexp_matches(substr(f.path, length(d.dir || 'lbc/') + 1), '^[0-9][^/]*_lbc\\.nc$')
+),
+bc AS (
+  SELECT case_id, segment, 'bc' AS kind, CAST(NULL AS INTEGER) AS domain, path, status FROM bc_listed
+  UNION ALL
+  SELECT d.case_id, d.segment, 'bc', NULL, NULL, 'missing' FROM segdir d
+  WHERE NOT EXISTS (SELECT 1 FROM bc_listed b WHERE b.case_id = d.case_id AND b.segment = d.segment)
+)
+SELECT case_id, CAST(segment AS INTEGER) AS segment, kind, CAST(domain AS INTEGER) AS domain, path, status,
+       status = 'valid' AS valid
+FROM (SELECT * FROM per_domain UNION ALL SELECT * FROM bc)
+"""
+
+AUDIT_SUMMARY = f"""
+WITH a AS ({AUDIT_PRODUCTS})
+SELECT case_id, segment, kind, CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS invalid, CAST(count(*) AS BIGINT) AS total
+FROM a GROUP BY case_id, segment, kind
+UNION ALL
+SELECT case_id, segment, NULL, CAST(count(*) FILTER (WHERE valid) AS BIGINT),
+       CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT), CAST(count(*) AS BIGINT)
+FROM a GROUP BY case_id, segment
+"""
+
+READINESS = f"""
+WITH a AS ({AUDIT_PRODUCTS}),
+{CASES_CTE},
+overall AS (
+  SELECT case_id, segment, CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid,
+         CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS invalid
+  FROM a GROUP BY case_id, segment
+),
+req AS (
+  SELECT w.case_id, w.segment, w.start_ts, w.end_ts,
+         CAST(round_even(c.h, 0) AS INTEGER) + 1 + 3 * w.nests AS required
+  FROM windows w JOIN cases c USING (case_id)
+),
+hours AS (
+  SELECT case_id, segment,
+         unnest(generate_series(date_trunc('hour', start_ts) +
+                                  CASE WHEN date_trunc('hour', start_ts) < start_ts
+                                       THEN INTERVAL 1 HOUR ELSE INTERVAL 0 HOUR END,
+                                end_ts, INTERVAL 1 HOUR)) AS hr
+  FROM req
+),
+covered AS (
+  SELECT DISTINCT case_id, segment,
+         try_strptime(regexp_extract(path, '([0-9]{{8}}T[0-9]{{6}}Z)_lbc\\.nc$', 1), '%Y%m%dT%H%M%SZ') AS hr
+  FROM a WHERE kind = 'bc' AND valid
+),
+missing AS (
+  SELECT h.case_id, h.segment, list(h.hr ORDER BY h.hr) AS missing_hours
+  FROM hours h
+  WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.case_id = h.case_id AND c.segment = h.segment AND c.hr = h.hr)
+  GROUP BY h.case_id, h.segment
+)
+SELECT r.case_id, r.segment, o.valid, o.invalid, CAST(r.required AS INTEGER) AS required,
+       CAST(CASE WHEN o.invalid > 0 THEN 2 WHEN o.valid < r.required THEN 3 ELSE 0 END AS INTEGER) AS code,
+       coalesce(m.missing_hours, CAST([] AS TIMESTAMP[])) AS missing_hours
+FROM req r
+JOIN overall o ON o.case_id = r.case_id AND o.segment = r.segment
+LEFT JOIN missing m ON m.case_id = r.case_id AND m.segment = r.segment
+"""

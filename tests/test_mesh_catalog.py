@@ -28,9 +28,21 @@ CASES = [
      ["case_id", "segment"]),
     ("match_boundary", lambda t: catalog.match_boundary(t.storm_cases, t.product_files), C.MATCH_BOUNDARY,
      ["case_id", "segment", "path"]),
+    ("probe_status", lambda t: catalog.probe_products(t.product_files, t.storm_cases).select("path", "status"),
+     C.PROBE_PRODUCTS, ["path"]),
+    ("audit_products", lambda t: catalog.audit_products(t.storm_cases, t.product_files), C.AUDIT_PRODUCTS,
+     ["case_id", "segment", "kind", "domain", "path"]),
+    ("audit_summary", lambda t: catalog.audit_summary(catalog.audit_products(t.storm_cases, t.product_files)),
+     C.AUDIT_SUMMARY, ["case_id", "segment", "kind"]),
+    ("readiness", lambda t: _readiness(t), C.READINESS, ["case_id", "segment"]),
 ]
 
 
+def _readiness(t):
+    audit = catalog.audit_products(t.storm_cases, t.product_files)
+    return catalog.readiness(t.storm_cases, audit, catalog.audit_summary(audit))
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,build,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, request, folder, name, build, sql, key):
