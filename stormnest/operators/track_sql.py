@@ -133,3 +133,15 @@ SELECT case_id, segment, domain,
        max(degrees(clat)) FILTER (WHERE inside) AS lat_max
 FROM masked GROUP BY case_id, segment, domain
 """
+
+CUT_MESH = f"""
+WITH {CASES_CTE}, {FIXES_CTE}, {SEARCH_CTE},
+inside AS (
+  SELECT DISTINCT case_id, segment, domain, mesh_id, cell_id
+  FROM nearest WHERE width_km IS NOT NULL AND dist < width_km
+),
+cells AS (SELECT DISTINCT mesh_id, cell_id, clon, clat, cell_area, vertices FROM mesh_cells)
+SELECT i.case_id, i.segment, i.domain, i.cell_id, c.clon * 180 / pi() AS lon, c.clat * 180 / pi() AS lat,
+       c.cell_area / 1e6 AS area_km2, c.vertices
+FROM inside i JOIN cells c ON c.mesh_id = i.mesh_id AND c.cell_id = i.cell_id
+"""

@@ -32,6 +32,10 @@ def _norm(v):
         return None
     if isinstance(v, np.generic):
         v = v.item()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):

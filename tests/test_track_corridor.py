@@ -24,6 +24,8 @@ CASES = [
     ("corridor_cell_counts",
      lambda t: corridor.corridor_cell_counts(t.storm_cases, t.track_fixes, t.mesh_cells),
      Q.CORRIDOR_CELL_COUNTS, ["case_id", "segment", "domain"]),
+    ("cut_mesh", lambda t: corridor.cut_mesh(t.storm_cases, t.track_fixes, t.mesh_cells), Q.CUT_MESH,
+     ["case_id", "segment", "domain", "cell_id"]),
 ]
 
 
