@@ -112,3 +112,51 @@ means AS (
 SELECT m.mesh_id, m.run, m.ts, m.level, m.edge_id, m.u, m.v, m.u * e.ne + m.v * e.nn AS vn
 FROM means m JOIN edges e ON e.mesh_id = m.mesh_id AND e.edge_id = m.edge_id
 """
+
+REMAP_IDW = f"""
+WITH {CASES_CTE},
+{NEST_CELLS_CTE},
+edge_vars AS (SELECT DISTINCT variable FROM variable_attrs WHERE list_contains(dims, 'ncells_2')),
+fills AS (
+  SELECT DISTINCT variable, coalesce(fill_value, missing_value) AS fill
+  FROM variable_attrs WHERE product_kind = 'model_state'
+),
+cur AS (
+  SELECT mesh_id, ts, variable, level, element_id, arg_max_null(value, written_at) AS value
+  FROM grid_values WHERE run = 'exp111' AND variable NOT IN (SELECT variable FROM edge_vars)
+  GROUP BY mesh_id, ts, variable, level, element_id
+),
+src_vals AS (
+  SELECT w.case_id, w.segment, d.domain, c.variable, c.level, c.element_id AS src_cell_id, c.value,
+         c.value IS NOT NULL AND NOT isnan(c.value) AND NOT isinf(c.value)
+           AND NOT coalesce(abs(c.value - f.fill) <= 1e-8 + 1e-5 * abs(f.fill), false) AS valid
+  FROM windows w
+  JOIN (SELECT DISTINCT case_id, segment, domain FROM overlap) d
+    ON d.case_id = w.case_id AND d.segment = w.segment
+  JOIN cur c ON c.mesh_id = printf('%s-seg%02d-dom%d', w.case_id, w.segment - 1, d.domain) AND c.ts = w.start_ts
+  LEFT JOIN fills f ON f.variable = c.variable
+),
+near AS (
+  SELECT case_id, segment, domain, cell_id, src_cell_id, distance_km FROM ranked WHERE rn <= 4
+),
+slabs AS (SELECT DISTINCT case_id, segment, domain, variable, level FROM src_vals),
+idw AS (
+  SELECT n.case_id, n.segment, n.domain, v.variable, v.level, n.cell_id,
+         avg(v.value) FILTER (WHERE v.valid AND n.distance_km = 0) AS v0,
+         sum(v.value / n.distance_km) FILTER (WHERE v.valid AND n.distance_km > 0) AS vw,
+         sum(1 / n.distance_km) FILTER (WHERE v.valid AND n.distance_km > 0) AS w
+  FROM near n JOIN src_vals v
+    ON v.case_id = n.case_id AND v.segment = n.segment AND v.domain = n.domain AND v.src_cell_id = n.src_cell_id
+  GROUP BY n.case_id, n.segment, n.domain, v.variable, v.level, n.cell_id
+),
+targets AS (
+  SELECT s.case_id, s.segment, s.domain, s.variable, s.level, c.cell_id
+  FROM slabs s JOIN (SELECT DISTINCT case_id, segment, domain, cell_id FROM near) c
+    ON c.case_id = s.case_id AND c.segment = s.segment AND c.domain = s.domain
+)
+SELECT t.case_id, t.segment, t.domain, t.variable, t.level, t.cell_id,
+       coalesce(i.v0, i.vw / i.w) AS value
+FROM targets t LEFT JOIN idw i
+  ON i.case_id = t.case_id AND i.segment = t.segment AND i.domain = t.domain
+ AND i.variable = t.variable AND i.level = t.level AND i.cell_id = t.cell_id
+"""

@@ -145,3 +145,46 @@ SELECT i.case_id, i.segment, i.domain, i.cell_id, c.clon * 180 / pi() AS lon, c.
        c.cell_area / 1e6 AS area_km2, c.vertices
 FROM inside i JOIN cells c ON c.mesh_id = i.mesh_id AND c.cell_id = i.cell_id
 """
+
+TRACK_PAIRS_CTE = f"""
+fixes AS ({CLEAN_TRACK}),
+obs AS (
+  SELECT track_id, ts, pressure_hpa,
+         6371 * cos(radians(lat)) * cos(radians(lon)) AS x, 6371 * cos(radians(lat)) * sin(radians(lon)) AS y,
+         6371 * sin(radians(lat)) AS z
+  FROM fixes WHERE source = 'observed'
+),
+model AS (
+  SELECT track_id, ts, pressure_hpa,
+         6371 * cos(radians(lat)) * cos(radians(lon)) AS x, 6371 * cos(radians(lat)) * sin(radians(lon)) AS y,
+         6371 * sin(radians(lat)) AS z
+  FROM fixes WHERE source = 'model'
+),
+pairs AS (
+  SELECT o.track_id AS observed_track_id, m.track_id AS candidate_track_id,
+         sqrt((o.x - m.x) * (o.x - m.x) + (o.y - m.y) * (o.y - m.y) + (o.z - m.z) * (o.z - m.z)) AS d,
+         abs(m.pressure_hpa - o.pressure_hpa) AS dp
+  FROM obs o JOIN model m ON m.ts = o.ts
+),
+scored AS (
+  SELECT observed_track_id, candidate_track_id, CAST(count(*) AS BIGINT) AS n_common, avg(d) AS mean_km,
+         max(dp) AS max_dp_hpa
+  FROM pairs GROUP BY observed_track_id, candidate_track_id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY observed_track_id ORDER BY mean_km, candidate_track_id)
+                 AS INTEGER) AS rank
+  FROM scored
+)"""
+
+BEST_FIT_TRACK = f"""
+WITH {TRACK_PAIRS_CTE}
+SELECT observed_track_id, candidate_track_id, n_common, mean_km, rank FROM ranked
+"""
+
+TRACK_QUALITY = f"""
+WITH {TRACK_PAIRS_CTE}
+SELECT observed_track_id, candidate_track_id, mean_km, max_dp_hpa,
+       coalesce(mean_km < 200 AND max_dp_hpa <= 20, false) AS passes
+FROM ranked WHERE rank = 1
+"""

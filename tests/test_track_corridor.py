@@ -26,6 +26,9 @@ CASES = [
      Q.CORRIDOR_CELL_COUNTS, ["case_id", "segment", "domain"]),
     ("cut_mesh", lambda t: corridor.cut_mesh(t.storm_cases, t.track_fixes, t.mesh_cells), Q.CUT_MESH,
      ["case_id", "segment", "domain", "cell_id"]),
+    ("best_fit_track", lambda t: track.best_fit_track(t.track_fixes), Q.BEST_FIT_TRACK,
+     ["observed_track_id", "candidate_track_id"]),
+    ("track_quality", lambda t: track.track_quality(t.track_fixes), Q.TRACK_QUALITY, ["observed_track_id"]),
 ]
 
 

@@ -20,6 +20,8 @@ CASES = [
      NEST_CELL[:3] + ["variable", "level", "element_id"]),
     ("project_normal", lambda t: winds.project_normal(t.grid_values, t.mesh_edges, t.variable_attrs),
      B.PROJECT_NORMAL, ["mesh_id", "run", "ts", "level", "edge_id"]),
+    ("remap_idw", lambda t: blend.remap_idw(t.grid_values, t.mesh_cells, t.variable_attrs, t.storm_cases),
+     B.REMAP_IDW, NEST_CELL[:3] + ["variable", "level", "cell_id"]),
 ]
 
 
