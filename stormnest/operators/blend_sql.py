@@ -160,3 +160,63 @@ FROM targets t LEFT JOIN idw i
   ON i.case_id = t.case_id AND i.segment = t.segment AND i.domain = t.domain
  AND i.variable = t.variable AND i.level = t.level AND i.cell_id = t.cell_id
 """
+
+REBUILD_NORMAL_WIND = """
+WITH attrs AS (
+  SELECT DISTINCT product_kind, variable, coalesce(fill_value, missing_value) AS fill FROM variable_attrs
+),
+cur AS (
+  SELECT mesh_id, run, ts, variable, level, element_id, arg_max_null(value, written_at) AS value
+  FROM grid_values WHERE variable IN ('u', 'v')
+  GROUP BY mesh_id, run, ts, variable, level, element_id
+),
+winds AS (
+  SELECT c.mesh_id, c.run, c.ts, c.variable, c.level, c.element_id AS cell_id,
+         CASE WHEN c.value IS NULL OR isnan(c.value) OR isinf(c.value)
+                   OR (a.fill IS NOT NULL AND abs(c.value - a.fill) <= 1e-8 + 1e-5 * abs(a.fill))
+              THEN NULL ELSE c.value END AS value
+  FROM cur c LEFT JOIN attrs a
+    ON a.variable = c.variable
+   AND a.product_kind = CASE WHEN c.mesh_id = 'natl-r03b08-parent' THEN 'driving_input' ELSE 'model_state' END
+),
+groups AS (SELECT DISTINCT mesh_id, run, ts, level FROM winds),
+cellpts AS (
+  SELECT DISTINCT mesh_id, cell_id, 6371 * cos(clat) * cos(clon) AS x, 6371 * cos(clat) * sin(clon) AS y,
+         6371 * sin(clat) AS z
+  FROM mesh_cells
+),
+edgepts AS (
+  SELECT DISTINCT mesh_id, edge_id, zonal_normal_primal_edge AS ne, meridional_normal_primal_edge AS nn,
+         6371 * cos(elat) * cos(elon) AS x, 6371 * cos(elat) * sin(elon) AS y, 6371 * sin(elat) AS z
+  FROM mesh_edges
+),
+near AS (
+  SELECT * FROM (
+    SELECT e.mesh_id, e.edge_id, c.cell_id,
+           sqrt((e.x - c.x) * (e.x - c.x) + (e.y - c.y) * (e.y - c.y) + (e.z - c.z) * (e.z - c.z)) AS d,
+           row_number() OVER (PARTITION BY e.mesh_id, e.edge_id
+                              ORDER BY sqrt((e.x - c.x) * (e.x - c.x) + (e.y - c.y) * (e.y - c.y)
+                                            + (e.z - c.z) * (e.z - c.z)), c.cell_id) AS rn
+    FROM edgepts e JOIN cellpts c ON c.mesh_id = e.mesh_id)
+  WHERE rn <= 4
+),
+agg AS (
+  SELECT g.mesh_id, g.run, g.ts, g.level, n.edge_id,
+         avg(w.value) FILTER (WHERE w.variable = 'u' AND w.value IS NOT NULL AND n.d = 0) AS u0,
+         sum(w.value / n.d) FILTER (WHERE w.variable = 'u' AND w.value IS NOT NULL AND n.d > 0) AS uw,
+         sum(1 / n.d) FILTER (WHERE w.variable = 'u' AND w.value IS NOT NULL AND n.d > 0) AS us,
+         avg(w.value) FILTER (WHERE w.variable = 'v' AND w.value IS NOT NULL AND n.d = 0) AS v0,
+         sum(w.value / n.d) FILTER (WHERE w.variable = 'v' AND w.value IS NOT NULL AND n.d > 0) AS vw,
+         sum(1 / n.d) FILTER (WHERE w.variable = 'v' AND w.value IS NOT NULL AND n.d > 0) AS vs
+  FROM groups g
+  JOIN near n ON n.mesh_id = g.mesh_id
+  LEFT JOIN winds w ON w.mesh_id = g.mesh_id AND w.run = g.run AND w.ts = g.ts AND w.level = g.level
+                   AND w.cell_id = n.cell_id
+  GROUP BY g.mesh_id, g.run, g.ts, g.level, n.edge_id
+),
+edge_winds AS (
+  SELECT mesh_id, run, ts, level, edge_id, coalesce(u0, uw / us) AS u, coalesce(v0, vw / vs) AS v FROM agg
+)
+SELECT w.mesh_id, w.run, w.ts, w.level, w.edge_id, w.u, w.v, w.u * e.ne + w.v * e.nn AS vn
+FROM edge_winds w JOIN edgepts e ON e.mesh_id = w.mesh_id AND e.edge_id = w.edge_id
+"""

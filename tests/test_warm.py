@@ -22,6 +22,9 @@ CASES = [
      B.PROJECT_NORMAL, ["mesh_id", "run", "ts", "level", "edge_id"]),
     ("remap_idw", lambda t: blend.remap_idw(t.grid_values, t.mesh_cells, t.variable_attrs, t.storm_cases),
      B.REMAP_IDW, NEST_CELL[:3] + ["variable", "level", "cell_id"]),
+    ("rebuild_normal_wind",
+     lambda t: winds.rebuild_normal_wind(t.grid_values, t.mesh_cells, t.mesh_edges, t.variable_attrs),
+     B.REBUILD_NORMAL_WIND, ["mesh_id", "run", "ts", "level", "edge_id"]),
 ]
 
 
