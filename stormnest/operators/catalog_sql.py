@@ -183,3 +183,41 @@ FROM req r
 JOIN overall o ON o.case_id = r.case_id AND o.segment = r.segment
 LEFT JOIN missing m ON m.case_id = r.case_id AND m.segment = r.segment
 """
+
+DOMAIN_COVERAGE = rf"""
+WITH {CASES_CTE},
+variants AS (SELECT case_id, project, variant FROM storm_cases),
+states AS (
+  SELECT v.case_id,
+         CAST(regexp_extract(p.path, '/runs/[^/]+-segment([0-9]+)-[0-9]{{8}}T[0-9]{{4}}Z-exp110/', 1) AS INTEGER)
+           AS segment,
+         CAST(regexp_extract(string_split(p.path, '/')[-1], '_DOM0([0-9])_ML_', 1) AS INTEGER) AS domain,
+         try_strptime(regexp_extract(p.path, '_ML_([0-9]{{8}}T[0-9]{{6}}Z)\.nc$', 1), '%Y%m%dT%H%M%SZ') AS ts
+  FROM product_files p
+  JOIN variants v
+    ON starts_with(p.path, '/data/' || v.project || '/runs/' || v.project || '-' || v.variant || '-segment')
+  WHERE regexp_matches(p.path,
+          '/runs/[^/]+-segment[0-9]+-[0-9]{{8}}T[0-9]{{4}}Z-exp110/(.*/)?[^/]+_DOM0[0-9]_ML_[0-9]{{8}}T[0-9]{{6}}Z\.nc$')
+    AND starts_with(string_split(p.path, '/')[-1], v.project || '_DOM0')
+),
+doms AS (
+  SELECT case_id, segment, start_ts, nests, unnest(generate_series(1, nests)) AS domain
+  FROM windows WHERE nests >= 1
+),
+flags AS (
+  SELECT d.case_id, d.segment, d.nests, d.domain,
+         EXISTS (SELECT 1 FROM states s WHERE s.case_id = d.case_id AND s.segment = d.segment
+                 AND s.domain = d.domain AND s.ts = d.start_ts) AS present
+  FROM doms d
+),
+per_segment AS (
+  SELECT case_id, segment, max(nests) AS nests,
+         coalesce(list(CAST(domain AS INTEGER) ORDER BY domain) FILTER (WHERE NOT present), []) AS missing
+  FROM flags GROUP BY case_id, segment
+)
+SELECT w.case_id, w.segment,
+       CASE WHEN coalesce(len(p.missing), 0) = 0 THEN 'all'
+            WHEN len(p.missing) = p.nests THEN 'none' ELSE 'some' END AS coverage,
+       coalesce(p.missing, CAST([] AS INTEGER[])) AS missing_domains
+FROM windows w LEFT JOIN per_segment p ON p.case_id = w.case_id AND p.segment = w.segment
+"""

@@ -35,6 +35,8 @@ CASES = [
     ("audit_summary", lambda t: catalog.audit_summary(catalog.audit_products(t.storm_cases, t.product_files)),
      C.AUDIT_SUMMARY, ["case_id", "segment", "kind"]),
     ("readiness", lambda t: _readiness(t), C.READINESS, ["case_id", "segment"]),
+    ("domain_coverage", lambda t: catalog.domain_coverage(t.storm_cases, t.product_files), C.DOMAIN_COVERAGE,
+     ["case_id", "segment"]),
 ]
 
 
