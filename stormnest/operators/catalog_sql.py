@@ -221,3 +221,61 @@ SELECT w.case_id, w.segment,
        coalesce(p.missing, CAST([] AS INTEGER[])) AS missing_domains
 FROM windows w LEFT JOIN per_segment p ON p.case_id = w.case_id AND p.segment = w.segment
 """
+
+PAIR_SEGMENTS = rf"""
+WITH {CASES_CTE},
+variants AS (SELECT case_id, project, variant FROM storm_cases),
+states AS (
+  SELECT v.case_id, p.path,
+         CAST(regexp_extract(p.path, '/runs/[^/]+-segment([0-9]+)-[0-9]{{8}}T[0-9]{{4}}Z-exp11[01]/', 1) AS INTEGER)
+           AS segment,
+         regexp_extract(p.path, '/runs/[^/]+-segment[0-9]+-[0-9]{{8}}T[0-9]{{4}}Z-(exp11[01])/', 1) AS run,
+         CAST(regexp_extract(string_split(p.path, '/')[-1], '_DOM0([0-9])_ML_', 1) AS INTEGER) AS domain,
+         try_strptime(regexp_extract(p.path, '_ML_([0-9]{{8}}T[0-9]{{6}}Z)\.nc$', 1), '%Y%m%dT%H%M%SZ') AS ts
+  FROM product_files p
+  JOIN variants v
+    ON starts_with(p.path, '/data/' || v.project || '/runs/' || v.project || '-' || v.variant || '-segment')
+  WHERE regexp_matches(p.path,
+          '/runs/[^/]+-segment[0-9]+-[0-9]{{8}}T[0-9]{{4}}Z-exp11[01]/(.*/)?[^/]+_DOM0[0-9]_ML_[0-9]{{8}}T[0-9]{{6}}Z\.nc$')
+    AND starts_with(string_split(p.path, '/')[-1], v.project || '_DOM0')
+),
+grids AS (
+  SELECT v.case_id, p.path,
+         CAST(regexp_extract(p.path, '^/data/[^/]+/seg([0-9]+)_', 1) AS INTEGER) AS segment,
+         CAST(regexp_extract(string_split(p.path, '/')[-1], '_dom([0-9]+)', 1) AS INTEGER) AS domain
+  FROM product_files p
+  JOIN variants v ON regexp_matches(p.path, '^/data/[^/]+/seg[0-9]+_[^/]+/')
+   AND regexp_extract(p.path, '^/data/([^/]+)/seg[0-9]+_([^/]+)/', 1) = v.project
+   AND regexp_extract(p.path, '^/data/([^/]+)/seg[0-9]+_([^/]+)/', 2) = v.variant
+  WHERE ends_with(string_split(p.path, '/')[-1], '_DOM01.nc')
+    AND NOT contains(string_split(p.path, '/')[-1], '_mask_')
+    AND NOT starts_with(string_split(p.path, '/')[-1], 'sfcpar_')
+    AND NOT starts_with(string_split(p.path, '/')[-1], 'lam_input_')
+),
+keys AS (
+  SELECT w.case_id, w.segment, d AS domain, w.start_ts, p.end_ts AS prev_end_ts
+  FROM (SELECT *, unnest(generate_series(1, nests)) AS d FROM windows WHERE nests >= 1) w
+  JOIN cases c ON c.case_id = w.case_id
+  JOIN windows p ON p.case_id = w.case_id AND p.segment = w.segment - 1
+  WHERE w.segment > c.first_segment
+),
+picked AS (
+  SELECT k.case_id, k.segment, k.domain,
+         (SELECT CASE WHEN count(*) = 1 THEN min(s.path) END FROM states s
+           WHERE s.case_id = k.case_id AND s.segment = k.segment - 1 AND s.domain = k.domain
+             AND s.run = 'exp111' AND s.ts = k.prev_end_ts) AS prev_state,
+         (SELECT CASE WHEN count(*) = 1 THEN min(g.path) END FROM grids g
+           WHERE g.case_id = k.case_id AND g.segment = k.segment - 1 AND g.domain = k.domain) AS prev_grid,
+         (SELECT CASE WHEN count(*) = 1 THEN min(s.path) END FROM states s
+           WHERE s.case_id = k.case_id AND s.segment = k.segment AND s.domain = k.domain
+             AND s.run = 'exp110' AND s.ts = k.start_ts) AS background,
+         (SELECT CASE WHEN count(*) = 1 THEN min(g.path) END FROM grids g
+           WHERE g.case_id = k.case_id AND g.segment = k.segment AND g.domain = k.domain) AS grid
+  FROM keys k
+)
+SELECT case_id, CAST(segment AS INTEGER) AS segment, CAST(domain AS INTEGER) AS domain,
+       prev_state, prev_grid, background, grid,
+       prev_state IS NOT NULL AND prev_grid IS NOT NULL AND background IS NOT NULL AND grid IS NOT NULL
+         AS complete
+FROM picked
+"""

@@ -37,6 +37,8 @@ CASES = [
     ("readiness", lambda t: _readiness(t), C.READINESS, ["case_id", "segment"]),
     ("domain_coverage", lambda t: catalog.domain_coverage(t.storm_cases, t.product_files), C.DOMAIN_COVERAGE,
      ["case_id", "segment"]),
+    ("pair_segments", lambda t: catalog.pair_segments(t.storm_cases, t.product_files), C.PAIR_SEGMENTS,
+     ["case_id", "segment", "domain"]),
 ]
 
 
