@@ -246,10 +246,26 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFr
     return left.join(r, on=cond, how=how).drop(*["_r_" + k for k in keys])
 
 
+def as_expected_key(catalog: DataFrame) -> DataFrame:
+    """Listed files keyed the way expected products are named.
+
+    Expected names give boundary files domain 1 (the domain they drive) and
+    leave the time of initial and warm-start files unset (the segment folder
+    fixes it), while a listing reads no domain from a boundary file name and
+    reads the label of an initial file as its time. Aligning the two lets
+    every listed file meet its expected key.
+    """
+    kind = F.col("kind")
+    return catalog.withColumn(
+        "domain", F.when(kind == "bc", F.coalesce(F.col("domain"), F.lit(1))).otherwise(F.col("domain"))
+    ).withColumn(
+        "ts", F.when(kind.isin("ic", "warm"), F.lit(None).cast("timestamp")).otherwise(F.col("ts")))
+
+
 def resolve_unique(storm_cases: DataFrame, product_files: DataFrame) -> DataFrame:
     """Exactly one listed file per expected key (0), none (1) or several (2), with candidates."""
     keys = expected_keys(storm_cases).distinct()
-    cat = scan_catalog(product_files, storm_cases).select(*KEY, "path")
+    cat = as_expected_key(scan_catalog(product_files, storm_cases)).select(*KEY, "path")
     cand = _null_safe_join(keys, cat, KEY, "left")
     agg = cand.groupBy(*KEY).agg(F.sort_array(F.collect_list("path")).alias("candidates"))
     n = F.size("candidates")
@@ -259,7 +275,7 @@ def resolve_unique(storm_cases: DataFrame, product_files: DataFrame) -> DataFram
 def first_match(storm_cases: DataFrame, product_files: DataFrame) -> DataFrame:
     """The smallest candidate path per expected key, flagging keys that had a choice."""
     keys = expected_keys(storm_cases).distinct()
-    cat = scan_catalog(product_files, storm_cases).select(*KEY, "path")
+    cat = as_expected_key(scan_catalog(product_files, storm_cases)).select(*KEY, "path")
     cand = _null_safe_join(keys, cat, KEY, "inner")
     return cand.groupBy(*KEY).agg(F.min("path").alias("path"), (F.count("path") > 1).alias("warning"))
 

@@ -62,3 +62,20 @@ def test_interior_mask_worked_example(spark):
     edges = spark.createDataFrame([], SCHEMAS["mesh_edges"])
     got = {r.element_id: r.interior for r in mesh.interior_mask(cells, edges).collect()}
     assert got == {0: True, 1: False, 2: False, 3: True, 4: False}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_listed_expected_products_resolve(spark, request, folder):
+    """Every expected product whose exact path is listed is among the candidates of its key."""
+    t = Tables(spark, request.getfixturevalue(folder))
+    names = catalog.product_names(t.storm_cases)
+    listed = names.join(t.product_files.select("path"), on="path", how="left_semi")
+    res = catalog.resolve_unique(t.storm_cases, t.product_files)
+    key = ["case_id", "segment", "domain", "kind", "ts"]
+    expected = res.filter(F.col("run").isNull())
+    cond = [listed[k].eqNullSafe(expected[k]) for k in key]
+    joined = listed.join(expected, on=cond, how="left").select(listed["kind"], "path", "status", "candidates")
+    rows = joined.collect()
+    assert rows and {r.kind for r in rows} >= {"bc", "ic", "grid"}
+    for r in rows:
+        assert r.status in (0, 2) and r.path in r.candidates, r
