@@ -279,3 +279,110 @@ SELECT case_id, CAST(segment AS INTEGER) AS segment, CAST(domain AS INTEGER) AS
          AS complete
 FROM picked
 """
+
+SCAN_CATALOG = r"""
+WITH files AS (
+  SELECT path, size_bytes, string_split(path, '/')[-1] AS name FROM product_files
+),
+typed AS (
+  SELECT *,
+         CASE WHEN starts_with(name, 'lam_input_IC_') THEN 'ic_input'
+              WHEN starts_with(name, 'lam_input_BC_') THEN 'bc_input'
+              WHEN contains(name, '_mask_') THEN 'mask'
+              WHEN ends_with(name, '_DOM01.nc') THEN 'grid'
+              WHEN ends_with(name, '_DOM01_lbc.nc') THEN 'boundary_grid'
+              WHEN starts_with(name, 'sfcpar_') THEN 'surface'
+              WHEN regexp_matches(name, '^[0-9]{8}T[0-9]{4}Z_DOM0[0-9]_ini\.nc$') THEN 'ic'
+              WHEN regexp_matches(name, '^[0-9]{8}T[0-9]{4}Z_DOM0[0-9]_warmini\.nc$') THEN 'warm'
+              WHEN regexp_matches(path, '/lbc/(.*/)?[0-9]{8}T[0-9]{6}Z_lbc\.nc$') THEN 'bc'
+              WHEN regexp_matches(path, '^/data/[^/]+/runs/[^/]+-segment[0-9]+-[0-9]{8}T[0-9]{4}Z-[^/]+/')
+                   AND regexp_matches(name, '_DOM0[0-9]_ML_[0-9]{8}T[0-9]{6}Z\.nc$') THEN 'state'
+              ELSE 'other' END AS kind,
+         nullif(regexp_extract(path, '^/data/([^/]+)/seg[0-9]+_[^/]+/', 1), '') AS seg_project,
+         nullif(regexp_extract(path, '^/data/[^/]+/seg[0-9]+_([^/]+)/', 1), '') AS seg_variant,
+         nullif(regexp_extract(path, '^/data/[^/]+/seg([0-9]+)_[^/]+/', 1), '') AS seg_kk,
+         nullif(regexp_extract(path, '^/data/([^/]+)/runs/', 1), '') AS run_project,
+         nullif(regexp_extract(path, '^/data/[^/]+/runs/([^/]+)/', 1), '') AS run_folder
+  FROM files
+),
+run_parts AS (
+  SELECT *,
+         CASE WHEN starts_with(run_folder, run_project || '-') THEN substr(run_folder, length(run_project) + 2) END
+           AS run_rest
+  FROM typed
+),
+keyed AS (
+  SELECT *,
+         nullif(regexp_extract(run_rest, '^(.+)-segment[0-9]+-[0-9]{8}T[0-9]{4}Z-[^/]+$', 1), '') AS run_variant,
+         nullif(regexp_extract(run_rest, '^.+-segment([0-9]+)-[0-9]{8}T[0-9]{4}Z-[^/]+$', 1), '') AS run_kk,
+         nullif(regexp_extract(run_rest, '^.+-segment[0-9]+-[0-9]{8}T[0-9]{4}Z-([^/]+)$', 1), '') AS run_name,
+         kind IN ('ic_input', 'bc_input') AS is_input
+  FROM run_parts
+),
+parsed AS (
+  SELECT path, size_bytes, kind, is_input,
+         CASE WHEN NOT is_input THEN coalesce(seg_project, CASE WHEN run_variant IS NOT NULL THEN run_project END) END
+           AS project,
+         CASE WHEN NOT is_input THEN coalesce(seg_variant, run_variant) END AS variant,
+         CASE WHEN NOT is_input THEN CAST(coalesce(seg_kk, run_kk) AS INTEGER) END AS segment,
+         CASE WHEN NOT is_input THEN CAST(coalesce(nullif(regexp_extract(name, '_dom([0-9]+)', 1), ''),
+                                                   nullif(regexp_extract(name, 'DOM0([0-9])', 1), '')) AS INTEGER)
+         END AS domain,
+         CASE WHEN kind = 'state' THEN run_name END AS run,
+         CASE WHEN is_input
+                THEN try_strptime(regexp_replace(split_part(name, '_', 6), '\.nc$', ''), '%Y%m%dT%H%M00Z')
+              WHEN kind IN ('ic', 'warm')
+                THEN try_strptime(regexp_extract(name, '^([0-9]{8}T[0-9]{4}Z)_', 1), '%Y%m%dT%H%MZ')
+              WHEN kind IN ('bc', 'state')
+                THEN try_strptime(regexp_extract(name, '([0-9]{8}T[0-9]{6}Z)(_lbc)?\.nc$', 1), '%Y%m%dT%H%M%SZ')
+         END AS ts,
+         regexp_matches(path, '/(old|retry)/') AS nested
+  FROM keyed
+)
+SELECT p.path, p.kind, s.case_id, p.segment, p.domain, p.run, p.ts, p.nested, p.size_bytes
+FROM parsed p
+LEFT JOIN storm_cases s ON s.project = p.project AND s.variant = p.variant
+"""
+
+# Listed files are put in the expected-key form before matching: boundary
+# files belong to domain 1, initial and warm-start files carry no time.
+RESOLVE_CTE = f"""
+names AS ({PRODUCT_NAMES}),
+{CASES_CTE},
+doms AS (SELECT *, unnest(generate_series(1, nests)) AS d FROM windows WHERE nests >= 1),
+expected AS (
+  SELECT case_id, segment, domain, kind, CAST(NULL AS VARCHAR) AS run, ts FROM names
+  UNION
+  SELECT case_id, segment, d, 'state', 'exp110', start_ts FROM doms
+  UNION
+  SELECT case_id, segment, d, 'state', 'exp111', end_ts FROM doms
+),
+listed AS (
+  SELECT path, case_id, segment, CASE WHEN kind = 'bc' THEN coalesce(domain, 1) ELSE domain END AS domain,
+         kind, run, CASE WHEN kind IN ('ic', 'warm') THEN NULL ELSE ts END AS ts
+  FROM ({SCAN_CATALOG})
+),
+matched AS (
+  SELECT e.case_id, e.segment, e.domain, e.kind, e.run, e.ts, l.path
+  FROM expected e LEFT JOIN listed l
+    ON l.case_id IS NOT DISTINCT FROM e.case_id AND l.segment IS NOT DISTINCT FROM e.segment
+   AND l.domain IS NOT DISTINCT FROM e.domain AND l.kind IS NOT DISTINCT FROM e.kind
+   AND l.run IS NOT DISTINCT FROM e.run AND l.ts IS NOT DISTINCT FROM e.ts
+)"""
+
+RESOLVE_UNIQUE = f"""
+WITH {RESOLVE_CTE}
+SELECT case_id, CAST(segment AS INTEGER) AS segment, CAST(domain AS INTEGER) AS domain, kind, run, ts,
+       CAST(CASE count(path) WHEN 1 THEN 0 WHEN 0 THEN 1 ELSE 2 END AS INTEGER) AS status,
+       coalesce(list(path ORDER BY path) FILTER (WHERE path IS NOT NULL), CAST([] AS VARCHAR[])) AS candidates
+FROM matched
+GROUP BY case_id, segment, domain, kind, run, ts
+"""
+
+FIRST_MATCH = f"""
+WITH {RESOLVE_CTE}
+SELECT case_id, CAST(segment AS INTEGER) AS segment, CAST(domain AS INTEGER) AS domain, kind, run, ts,
+       min(path) AS path, count(path) > 1 AS warning
+FROM matched WHERE path IS NOT NULL
+GROUP BY case_id, segment, domain, kind, run, ts
+"""

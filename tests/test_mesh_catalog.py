@@ -39,6 +39,11 @@ CASES = [
      ["case_id", "segment"]),
     ("pair_segments", lambda t: catalog.pair_segments(t.storm_cases, t.product_files), C.PAIR_SEGMENTS,
      ["case_id", "segment", "domain"]),
+    ("scan_catalog", lambda t: catalog.scan_catalog(t.product_files, t.storm_cases), C.SCAN_CATALOG, ["path"]),
+    ("resolve_unique", lambda t: catalog.resolve_unique(t.storm_cases, t.product_files), C.RESOLVE_UNIQUE,
+     ["case_id", "segment", "domain", "kind", "run", "ts"]),
+    ("first_match", lambda t: catalog.first_match(t.storm_cases, t.product_files), C.FIRST_MATCH,
+     ["case_id", "segment", "domain", "kind", "run", "ts"]),
 ]
 
 
