@@ -76,6 +76,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Stages:
+    """Intermediate tables of one job, in the shared checkpoint folder.
+
+    ``put`` stores a frame as Parquet and reads it back, as ``cut_lineage`` does. ``drop``
+    deletes frames that ``put`` returned and no later frame reads any more, so a job with many
+    steps keeps only those it still needs on shared storage.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = os.path.join(checkpoint_dir(spark), "stormnest-stages", uuid.uuid4().hex)
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def put(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{len(self._paths)}-{uuid.uuid4().hex[:8]}"
+        df.write.option("parquet.block.size", STAGE_ROW_GROUP_BYTES).parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(stored)] = (stored, path)
+        return stored
+
+    def drop(self, *frames: DataFrame) -> None:
+        for frame in frames:
+            _, path = self._paths.pop(id(frame))
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 # Fixed lookups (variable metadata, land-use classes, output streams) hold
 # tens to hundreds of rows; anything past this bound is joined by shuffle.
 LOOKUP_MAX_ROWS = 100_000
@@ -89,4 +116,4 @@ def small_lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
-    return df
\ No newline at end of file
+    return df
