@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormnest.session import Stages
+
 MIN_CHUNK = 512
 MAX_CHUNK = 16_384
 #: A chunk may end where this lookbehind holds: between two words whose touching letters are
@@ -47,14 +49,13 @@ def exact_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc
 
     Texts are equal exactly if their ordered lists of chunk identifiers are. The identifiers are
     checked first: if two different chunks ever shared one, the job would stop instead of merging
-    different texts. Only identifiers, never whole texts, are grouped and joined.
+    different texts. The lists are stored once; only they, never whole texts, are grouped and joined.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text"))
     if not ambiguous_identifiers(texts).isEmpty():
         raise ValueError("two different chunks share an identifier")
-    lists = texts.select(
-        "_id", F.sha2("_text", 256).alias("text_sha256"), F.transform(chunks(F.col("_text")), chunk_identifier).alias("recipe")
-    )
+    recipe = F.transform(chunks(F.col("_text")), chunk_identifier)
+    lists = Stages(docs.sparkSession).put(texts.select("_id", F.sha2("_text", 256).alias("text_sha256"), recipe.alias("recipe")))
     groups = lists.groupBy("recipe").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
     kept = F.coalesce(F.col("_id") == F.col("keep_id"), F.lit(False))
     return lists.join(groups, "recipe").select(
