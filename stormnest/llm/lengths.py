@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormnest.llm.texts import map_texts
+from stormnest.session import Stages
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How this vocabulary splits a text before merging bytes.
@@ -48,9 +49,10 @@ def length_histogram(counts: DataFrame) -> DataFrame:
     per step.
 
     The sums over all greater lengths are taken in runs of ``RUN`` lengths, and then over the runs,
-    so no task gets the whole histogram.
+    so no task gets the whole histogram. The histogram is stored first, so documents are encoded once.
     """
     lengths = counts.groupBy("n_tokens").agg(F.count("*").alias("n_docs")).withColumn("_run", F.floor(F.col("n_tokens") / RUN))
+    lengths = Stages(counts.sparkSession).put(lengths)
     sums = lambda docs, tokens: [F.sum("n_docs").alias(docs), F.sum(F.col("n_docs") * F.col("n_tokens")).alias(tokens)]
     after = Window.orderBy(F.desc("_run")).rowsBetween(Window.unboundedPreceding, -1)
     runs = lengths.groupBy("_run").agg(*sums("_d", "_t")).select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormnest.session import small_lookup
+from stormnest.session import Stages, small_lookup
 
 SEED = 17
 
@@ -70,9 +70,10 @@ def mix_sources(
     The order comes from a hash too: every copy goes to a random partition and is sorted by a
     random number there, so a source that holds a third of all rows is spread like any other.
     """
-    sizes = source_sizes(docs, source_col)
+    stages = Stages(docs.sparkSession)
+    sizes = stages.put(source_sizes(docs, source_col))
     rates = repetition_rates(sizes, tempered_weights(sizes) if weights is None else weights, growth)
-    steps = small_lookup(rates.select("_source", poisson_steps("rate").alias("_steps")))
+    steps = small_lookup(stages.put(rates.select("_source", poisson_steps("rate").alias("_steps"))))
     drawn = docs.join(steps, F.col(f"`{source_col}`").eqNullSafe(F.col("_source")), "left")
     place = uniform("doc_id", "text", seed=seed)
     times = F.size(F.filter("_steps", lambda p: p < place))
