@@ -76,8 +76,7 @@ def run_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document by a model of three quarters of the labelled ones."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").withColumn("held_out", _split(4, 2))
-    scored = toxicity.score(docs, toxicity.train(known.where("not held_out")))
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~_split(4, 2))))
     return scored.select("doc_id", _split(4, 2), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 

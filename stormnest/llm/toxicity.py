@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stormnest.llm.lexicon import FuzzyLexicon
 from stormnest.llm.texts import map_texts
+from stormnest.session import Stages
 
 #: Labelled documents that the lexicon and the classifier learn from; more add nothing to either.
 SAMPLE_ROWS = 40_000
@@ -122,26 +123,35 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
     return weights, means, scales
 
 
-def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1; other rows are left out).
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text``, ``toxic`` and ``part`` (0 to 2) of about ``sample_rows`` labelled documents at most.
 
-    At most about ``sample_rows`` documents are used, chosen by a hash of their id over the whole
-    table; copies of a text count once. Two thirds of them give the lexicon. The others, whose words
-    the lexicon hasn't seen, give the weights of the features.
+    They are chosen over the whole table by a hash of their id, and their ids, which the
+    parameter bounds, go to the documents; no other text moves. Copies of a text count once.
     """
-    usable = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample_rows / max(1, usable.count()))
-    place = F.pmod(F.xxhash64("_text_hash"), F.lit(1 << 20))
-    hashed = usable.withColumn("_text_hash", F.xxhash64("text")).where(place < share * (1 << 20))
-    first = hashed.groupBy("_text_hash").agg(F.min("doc_id").alias("doc_id"))
-    sample = hashed.join(first, ["_text_hash", "doc_id"]).withColumn("_part", F.pmod(F.xxhash64("_text_hash", F.lit(1)), F.lit(3)))
-    stems = learn_stems(sample.where("_part < 2"))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    stored = Stages(docs.sparkSession).put(texts.select("doc_id", "text", "toxic", F.xxhash64("text").alias("_hash")))
+    first = stored.groupBy("_hash").agg(F.min("doc_id").alias("doc_id"))
+    return stored.join(first, ["_hash", "doc_id"]).select("text", "toxic", F.pmod(F.xxhash64("_hash"), F.lit(3)).alias("part"))
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn from the ``text`` of ``docs`` and the ``toxic`` mark (0 or 1) of ``labels``, by ``doc_id``.
+
+    Two thirds of a bounded sample give the lexicon. The others, whose words the lexicon hasn't
+    seen, give the weights of the features. Without marks of both kinds, fixed weights are used.
+    """
+    sample = labelled_sample(docs, labels, sample_rows)
+    stems = learn_stems(sample.where("part < 2"))
 
     def measure(texts: list[str]) -> list:
         lexicon = _lexicon(stems)
         return [[features(t, lexicon, stems) for t in texts]]
 
-    rows = map_texts(sample.where("_part = 2"), measure, "x array<double>", keep=("toxic",)).toPandas()
+    rows = map_texts(sample.where("part = 2"), measure, "x array<double>", keep=("toxic",)).toPandas()
     if rows.toxic.nunique() < 2:
         return ToxicityModel(stems, np.r_[-3.0, 1.0, np.zeros(5)], np.zeros(6), np.ones(6))
     return ToxicityModel(stems, *fit_logistic(np.stack(rows.x), rows.toxic.to_numpy(float)))
