@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 #: Stems shorter than this must match exactly: one edit would make them other common words.
 MIN_FUZZY = 5
-CACHE_WORDS = 400_000
+CACHE_WORDS = 100_000
 
 
 class Match(NamedTuple):

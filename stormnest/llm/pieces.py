@@ -19,7 +19,7 @@ from stormnest.llm.texts import grouped
 SEED = 11
 #: Characters that share one lattice; a longer run without spaces is cut there.
 MAX_UNIT = 256
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 #: Stand-ins for the 256 bytes, in a private area. A text's own characters from there are unknown
 #: to the vocabulary, so they become bytes themselves and can't be mistaken.
 BYTE_CHAR = 0x10FF00
