@@ -65,7 +65,8 @@ def features(text: str, lexicon: FuzzyLexicon, stems: dict[str, float]) -> list[
             exact += weight
             close += weight * (i - last <= WINDOW)
         last = i
-    return [np.log1p(exact), np.log1p(fuzzy), np.log1p(quoted), np.log1p(close), np.log1p(100 * exact / (len(words) + 50))]
+    length = np.log(len(words) + 10.0) if hits else 0.0  # longer texts hold more terms by chance
+    return [np.log1p(exact), np.log1p(fuzzy), np.log1p(quoted), np.log1p(close), np.log1p(100 * exact / (len(words) + 50)), length]
 
 
 def _stem_counts(docs: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
     rows = map_texts(sample.where("part = 2"), measure, "x array<double>", keep=("toxic",)).toPandas()
     if rows.toxic.nunique() < 2:
-        return ToxicityModel(stems, np.r_[-3.0, 1.0, np.zeros(4)], np.zeros(5), np.ones(5))
+        return ToxicityModel(stems, np.r_[-3.0, 1.0, np.zeros(5)], np.zeros(6), np.ones(6))
     return ToxicityModel(stems, *fit_logistic(np.stack(rows.x), rows.toxic.to_numpy(float)))
 
 
