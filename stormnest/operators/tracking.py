@@ -11,6 +11,8 @@ rounds of such shuffles, checkpointed to the shared checkpoint folder.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,12 +46,16 @@ def _gather(df: DataFrame, value_cols: list[str]) -> DataFrame:
 
 
 def vorticity(wind_frames: DataFrame) -> DataFrame:
-    """``dv/dx - du/dy`` at every grid point and time; NULL where a neighbour is missing."""
+    """``dv/dx - du/dy`` at every grid point and time.
+
+    NULL where one of the four neighbours is missing or lacks a wind component.
+    """
     g = _gather(wind_frames, ["u10", "v10"])
     dx = (F.col("e_lon") - F.col("w_lon")) * F.lit(M_PER_DEG) * F.cos(F.radians(F.col("c_lat")))
     dy = (F.col("n_lat") - F.col("s_lat")) * F.lit(M_PER_DEG)
     vort = F.try_divide(F.col("e_v10") - F.col("w_v10"), dx) - F.try_divide(F.col("n_u10") - F.col("s_u10"), dy)
-    return g.select(*GRID, F.col("c_lon").alias("lon"), F.col("c_lat").alias("lat"), vort.alias("vorticity"))
+    whole = reduce(and_, [F.col(f"{side}_{c}").isNotNull() for side in "ewns" for c in ("u10", "v10")])
+    return g.select(*GRID, F.col("c_lon").alias("lon"), F.col("c_lat").alias("lat"), F.when(whole, vort).alias("vorticity"))
 
 
 def _grid_reach(field: DataFrame, sigma_km: float) -> int:

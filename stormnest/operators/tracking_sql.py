@@ -2,8 +2,9 @@
 
 VORTICITY = """
 SELECT c.ts, c.ix, c.iy, c.lon, c.lat,
+       CASE WHEN e.u10 + e.v10 + w.u10 + w.v10 + n.u10 + n.v10 + s.u10 + s.v10 IS NOT NULL THEN
        (e.v10 - w.v10) / ((e.lon - w.lon) * pi() / 180 * 6371000 * cos(radians(c.lat)))
-     - (n.u10 - s.u10) / ((n.lat - s.lat) * pi() / 180 * 6371000) AS vorticity
+     - (n.u10 - s.u10) / ((n.lat - s.lat) * pi() / 180 * 6371000) END AS vorticity
 FROM wind_frames c
 LEFT JOIN wind_frames e ON e.ts = c.ts AND e.ix = c.ix + 1 AND e.iy = c.iy
 LEFT JOIN wind_frames w ON w.ts = c.ts AND w.ix = c.ix - 1 AND w.iy = c.iy

@@ -54,3 +54,14 @@ def test_long_winding_region_is_one_feature(spark):
     feats = tracking.detect_features(frames, threshold=0.5).orderBy("ts", "feature_id").collect()
     assert [(r.ts, r.points) for r in feats] == [(t0, len(pts)), (t0, 2), (t1, 1)]
     assert feats[0].feature_id == 0 and feats[2].vorticity == 3.0
+
+
+def test_vorticity_needs_both_components_of_all_neighbours(spark):
+    from stormnest.operators.tracking import vorticity
+
+    points = [(1, 1), (0, 1), (2, 1), (1, 0), (1, 2)]
+    rows = [(t, x, y, float(x), float(y), 1.0 * y, None if t == 2 and (x, y) == (1, 2) else 2.0 * x) for t in (1, 2) for x, y in points]
+    frames = spark.createDataFrame(rows, "t int, ix int, iy int, lon double, lat double, u10 double, v10 double")
+    found = vorticity(frames.selectExpr("timestamp_seconds(t) as ts", "ix", "iy", "lon", "lat", "u10", "v10"))
+    centre = {r.t: r.vorticity for r in found.where("ix = 1 and iy = 1").selectExpr("unix_timestamp(ts) as t", "vorticity").collect()}
+    assert centre[1] is not None and centre[2] is None
