@@ -124,7 +124,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``text``, ``toxic`` and ``part`` (0 to 2) of about ``sample_rows`` labelled documents at most.
+    """``text``, ``toxic`` and ``part`` (0 to 3) of about ``sample_rows`` labelled documents at most.
 
     They are chosen over the whole table by a hash of their id, and their ids, which the
     parameter bounds, go to the documents; no other text moves. Copies of a text count once.
@@ -135,23 +135,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     stored = Stages(docs.sparkSession).put(texts.select("doc_id", "text", "toxic", F.xxhash64("text").alias("_hash")))
     first = stored.groupBy("_hash").agg(F.min("doc_id").alias("doc_id"))
-    return stored.join(first, ["_hash", "doc_id"]).select("text", "toxic", F.pmod(F.xxhash64("_hash"), F.lit(3)).alias("part"))
+    return stored.join(first, ["_hash", "doc_id"]).select("text", "toxic", F.pmod(F.xxhash64("_hash"), F.lit(4)).alias("part"))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from the ``text`` of ``docs`` and the ``toxic`` mark (0 or 1) of ``labels``, by ``doc_id``.
 
-    Two thirds of a bounded sample give the lexicon. The others, whose words the lexicon hasn't
+    Three quarters of a bounded sample give the lexicon. The others, whose words the lexicon hasn't
     seen, give the weights of the features. Without marks of both kinds, fixed weights are used.
     """
     sample = labelled_sample(docs, labels, sample_rows)
-    stems = learn_stems(sample.where("part < 2"))
+    stems = learn_stems(sample.where("part < 3"))
 
     def measure(texts: list[str]) -> list:
         lexicon = _lexicon(stems)
         return [[features(t, lexicon, stems) for t in texts]]
 
-    rows = map_texts(sample.where("part = 2"), measure, "x array<double>", keep=("toxic",)).toPandas()
+    rows = map_texts(sample.where("part = 3"), measure, "x array<double>", keep=("toxic",)).toPandas()
     if rows.toxic.nunique() < 2:
         return ToxicityModel(stems, np.r_[-3.0, 1.0, np.zeros(5)], np.zeros(6), np.ones(6))
     return ToxicityModel(stems, *fit_logistic(np.stack(rows.x), rows.toxic.to_numpy(float)))
