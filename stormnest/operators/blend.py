@@ -75,14 +75,13 @@ def segment_pairs_cells(mesh_cells: DataFrame):
     return dst, src
 
 
-def mesh_overlap(mesh_cells: DataFrame, max_km: float = 0.5, max_row: int = 8,
-                 start_km: float = 10.0) -> DataFrame:
+def mesh_overlap(mesh_cells: DataFrame, max_km: float = 0.5, max_row: int = 8) -> DataFrame:
     """Inner where the previous segment's nearest cell is within ``max_km`` and interior."""
     dst, src = segment_pairs_cells(mesh_cells)
     left = dst.select(*NEST, "cell_id", *xyz_from_radians(F.col("clon"), F.col("clat")))
     right = src.select(*NEST, "src_cell_id", "refin_c_ctrl", *xyz_from_radians(F.col("clon"), F.col("clat")))
     near = nearest(left, right, by=NEST, left_key=["cell_id"], right_key=["src_cell_id"],
-                   carry=["refin_c_ctrl"], k=1, start_km=start_km, growth=8.0)
+                   carry=["refin_c_ctrl"], k=1)
     inner = (F.col("dist_km") <= F.lit(max_km)) & interior_flag(F.col("refin_c_ctrl"), max_row)
     out = dst.select(*NEST, "cell_id").join(near.drop("rank"), on=NEST + ["cell_id"], how="left")
     return out.select(*NEST, "cell_id", "src_cell_id", F.col("dist_km").alias("distance_km"),
@@ -177,13 +176,12 @@ def idw(values: DataFrame, group: list[str], dist: str = "dist_km", value: str =
 
 
 def remap_idw(grid_values: DataFrame, mesh_cells: DataFrame, variable_attrs: DataFrame,
-              storm_cases: DataFrame, k: int = 4, start_km: float = 10.0) -> DataFrame:
+              storm_cases: DataFrame, k: int = 4) -> DataFrame:
     """Previous production state remapped cell to cell onto the next segment's mesh."""
     dst, src = segment_pairs_cells(mesh_cells)
     left = dst.select(*NEST, "cell_id", *xyz_from_radians(F.col("clon"), F.col("clat")))
     right = src.select(*NEST, "src_cell_id", *xyz_from_radians(F.col("clon"), F.col("clat")))
-    near = nearest(left, right, by=NEST, left_key=["cell_id"], right_key=["src_cell_id"], k=k,
-                   start_km=start_km, growth=8.0)
+    near = nearest(left, right, by=NEST, left_key=["cell_id"], right_key=["src_cell_id"], k=k)
     prev = nest_state(grid_values, storm_cases, PRODUCTION_RUN, "start", segment_shift=1)
     prev = cell_variables(prev, variable_attrs)
     m = with_metadata(prev, variable_attrs)

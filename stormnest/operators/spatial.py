@@ -10,13 +10,16 @@ sort-merge equi-join on ``(group, cube)``; no nested-loop join appears.
 Nearest-neighbour search without a radius runs the bounded search with a
 growing radius: points that already have ``k`` neighbours within ``r`` are
 final (nothing outside the cubes can be nearer), the rest go on with a larger
-``r``. Each round is checkpointed so plans stay short and lost executors do
-not replay earlier rounds.
+``r``. The first radius follows from how densely each group's points lie, so a
+search meets a bounded number of candidates on coarse and fine meshes alike.
+Each round is stored so plans stay short and lost executors do not replay
+earlier rounds.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,27 +30,36 @@ from stormnest.session import cut_lineage
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
+#: Groups with at most this many points per neighbour wanted are compared whole in one round.
+SMALL_GROUP = 64
+#: Neighbours that the first search radius aims to hold, per neighbour wanted.
+AIMED_AT = 8
+#: Side of the cubes that measure how much of a group's bounding box its points occupy.
+COARSE_KM = 100.0
 
-def _cube(c: Column, size: float) -> Column:
-    return F.floor(c / F.lit(size)).cast("long")
+
+def _cube(c: Column, size: Column) -> Column:
+    return F.floor(c / size).cast("long")
 
 
 def pairs_within(
     left: DataFrame,
     right: DataFrame,
     by: Sequence[str],
-    radius_km: float,
+    radius_km: float | Column,
     replicate: str = "right",
 ) -> DataFrame:
     """All (left, right) pairs of the same group with chord distance <= radius.
 
+    The radius is one number, or a column of ``by`` so that each group has its own.
+
     ``left`` has columns ``by`` + its own + ``x, y, z``; ``right`` has ``by`` +
     its own + ``rx, ry, rz``. The result has both sides' columns and ``dist_km``.
     ``replicate`` names the side copied into the 27 neighbouring cubes; pick
     the smaller one.
     """
     by = list(by)
-    size = float(radius_km)
+    size = radius_km if isinstance(radius_km, Column) else F.lit(float(radius_km))
     lb = left.select("*", _cube(F.col("x"), size).alias("_cx"), _cube(F.col("y"), size).alias("_cy"),
                      _cube(F.col("z"), size).alias("_cz"))
     rb = right.select("*", _cube(F.col("rx"), size).alias("_cx"), _cube(F.col("ry"), size).alias("_cy"),
@@ -70,10 +82,28 @@ def pairs_within(
     joined = lb.join(rb, on=keys, how="inner")
     d = chord_km(F.col("x"), F.col("y"), F.col("z"), F.col("rx"), F.col("ry"), F.col("rz"))
     return (joined.withColumn("dist_km", d)
-                  .filter(F.col("dist_km") <= F.lit(size))
+                  .filter(F.col("dist_km") <= size)
                   .drop("_cx", "_cy", "_cz"))
 
 
+def first_radius(points: DataFrame, by: Sequence[str], k: int, limit: float) -> DataFrame:
+    """Number of points (``_n``) and first search radius (``_r``) of every group of ``points``.
+
+    The radius is that of a disc with ``AIMED_AT * k`` points at the group's mean density. The
+    occupied area is the bounding box's or that of the coarse cubes with points, whichever is
+    smaller. Small groups start with ``limit``: comparing them whole costs less than a round.
+    """
+    spans = [F.max(c) - F.min(c) for c in ("rx", "ry", "rz")]
+    cube = F.xxhash64(*[_cube(F.col(c), F.lit(COARSE_KM)) for c in ("rx", "ry", "rz")])
+    stats = points.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct(cube).alias("_cubes"),
+                                    *[s.alias(f"_s{i}") for i, s in enumerate(spans)])
+    a, b, c = (F.col(f"_s{i}") for i in range(3))
+    area = F.least(a * b + b * c + a * c, F.col("_cubes") * F.lit(COARSE_KM**2))
+    radius = F.sqrt(F.lit(AIMED_AT * k / math.pi) * area / F.col("_n"))
+    small = (F.col("_n") <= SMALL_GROUP * k) | (radius <= 0)
+    return stats.select(*by, "_n", F.when(small, F.lit(limit)).otherwise(F.least(radius, F.lit(limit))).alias("_r"))
+
+
 def nearest(
     left: DataFrame,
     right: DataFrame,
@@ -81,10 +111,8 @@ def nearest(
     left_key: Sequence[str],
     right_key: Sequence[str],
     k: int = 1,
-    start_km: float = 10.0,
     growth: float = 4.0,
     max_km: float | None = None,
-    replicate: str = "right",
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """The ``k`` nearest right points of every left point in the same group.
@@ -95,40 +123,50 @@ def nearest(
     the smaller right key. Left points whose group has no right point get no
     row (left-join the result to keep them). With ``max_km`` only neighbours
     within that distance count, and fewer than ``k`` rows may come back.
+
+    The side with fewer rows is the one copied into neighbouring cubes. For
+    ``k = 1`` the nearest point is a minimum, which Spark combines before the
+    shuffle.
     """
     by, left_key, right_key, carry = list(by), list(left_key), list(right_key), list(carry)
     limit = float(max_km) if max_km is not None else MAX_CHORD_KM * 1.0001
+    group = by or ["_all"]
     r_side = right.select(*by, *right_key, *carry,
                           F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("z").alias("rz"))
-    groups = right.select(*by).distinct() if by else None
     remaining = left.select(*by, *left_key, "x", "y", "z")
-    if groups is not None:
-        remaining = remaining.join(groups, on=by, how="left_semi")
-    point = by + left_key
-    order = [F.col("dist_km")] + [F.col(c) for c in right_key]
-    w = Window.partitionBy(*point).orderBy(*order)
-    wn = Window.partitionBy(*point)
+    if not by:
+        r_side, remaining = (d.withColumn("_all", F.lit(0)) for d in (r_side, remaining))
+    groups = cut_lineage(first_radius(r_side, group, k, limit))
+    n_right = groups.agg(F.sum("_n")).first()[0] or 0
+    remaining = cut_lineage(remaining.join(groups, on=group, how="inner"))
+    point = group + left_key
     out_cols = by + left_key + right_key + carry + ["dist_km", "rank"]
     parts: list[DataFrame] = []
-    radius = min(float(start_km), limit)
+    factor = 1.0
     while True:
-        final = radius >= limit
-        cand = pairs_within(remaining, r_side, by, radius, replicate=replicate)
-        ranked = (cand.withColumn("rank", F.row_number().over(w))
-                      .filter(F.col("rank") <= k)
-                      .select(*out_cols))
-        if final:
-            parts.append(ranked)
+        n_left = remaining.count()
+        if not n_left and parts:
             break
-        ranked = cut_lineage(ranked.withColumn("_n", F.max("rank").over(wn)))
-        done = ranked.filter(F.col("_n") >= k)
-        parts.append(done.drop("_n"))
-        remaining = cut_lineage(
-            remaining.join(done.filter(F.col("rank") == 1).select(*point), on=point, how="left_anti")
-        )
-        if remaining.isEmpty():
+        radius = F.least(F.col("_r") * F.lit(factor), F.lit(limit))
+        searched = groups.filter(F.col("_r") * F.lit(factor / growth) < limit) if parts else groups
+        cand = pairs_within(remaining, r_side.join(searched.select(*group, "_r"), on=group, how="inner"),
+                            group + ["_r"], radius, replicate="left" if n_left < n_right else "right")
+        if k == 1:
+            best = F.min(F.struct("dist_km", *right_key, *carry)).alias("_best")
+            ranked = cand.groupBy(*point, "_n", "_r").agg(best).select(
+                *point, "_n", "_r", "_best.*", F.lit(1).alias("rank")).withColumn("_found", F.lit(1))
+        else:
+            order = Window.partitionBy(*point).orderBy("dist_km", *right_key)
+            ranked = cand.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
+                .withColumn("_found", F.max("rank").over(Window.partitionBy(*point)))
+        ranked = cut_lineage(ranked.select(*dict.fromkeys(point + out_cols), "_n", "_r", "_found"))
+        done = ranked.filter((F.col("_found") >= F.least(F.lit(k), F.col("_n"))) | (radius >= limit))
+        parts.append(done.select(*out_cols))
+        if not n_left:
             break
-        radius = min(radius * growth, limit)
+        found = done.filter(F.col("rank") == 1).select(*point)
+        remaining = cut_lineage(remaining.filter(radius < limit).join(found, on=point, how="left_anti"))
+        factor *= growth
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
