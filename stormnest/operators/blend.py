@@ -18,7 +18,7 @@ from stormnest.operators.calendar import parse_cases, segments
 from stormnest.operators.fields import current_values, with_metadata
 from stormnest.operators.mesh import interior_flag
 from stormnest.operators.spatial import nearest
-from stormnest.session import small_lookup
+from stormnest.session import cut_lineage, small_lookup
 
 TRIAL_RUN = "exp110"
 PRODUCTION_RUN = "exp111"
@@ -106,6 +106,22 @@ def blend_weights(mesh_cells: DataFrame, overlap: DataFrame | None = None, scale
     return out.select(*NEST, "cell_id", w.cast("float").alias("w"))
 
 
+def segment_overlap_share(mesh_cells: DataFrame, max_km: float = 0.5) -> DataFrame:
+    """Shares of each nest's cells that the previous segment's nest covers and that a warm start can blend.
+
+    ``covered`` cells have a cell of the previous nest within ``max_km``; ``blendable`` ones are
+    interior there too. ``previous_share`` is the part of the whole warm start that comes from the
+    previous segment. Pairs of nests without any overlap keep their row, with zeros.
+    """
+    overlap = cut_lineage(mesh_overlap(mesh_cells, max_km=max_km))
+    weights = blend_weights(mesh_cells, overlap, max_km=max_km)
+    counted = overlap.join(weights, on=NEST + ["cell_id"], how="inner").groupBy(*NEST).agg(
+        F.count(F.lit(1)).alias("cells"), F.count_if(F.col("distance_km") <= max_km).alias("covered"),
+        F.count_if("inner").alias("blendable"), F.avg(1 - F.col("w").cast("double")).alias("previous_share"))
+    return counted.select(*NEST, "cells", "covered", "blendable", (F.col("covered") / F.col("cells")).alias("covered_share"),
+                          (F.col("blendable") / F.col("cells")).alias("blendable_share"), "previous_share")
+
+
 def nest_state(grid_values: DataFrame, storm_cases: DataFrame, run: str, at: str,
                segment_shift: int = 0) -> DataFrame:
     """Current values of ``run`` on nest meshes at the start (``at='start'``) of a segment.

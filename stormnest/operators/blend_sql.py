@@ -220,3 +220,16 @@ edge_winds AS (
 SELECT w.mesh_id, w.run, w.ts, w.level, w.edge_id, w.u, w.v, w.u * e.ne + w.v * e.nn AS vn
 FROM edge_winds w JOIN edgepts e ON e.mesh_id = w.mesh_id AND e.edge_id = w.edge_id
 """
+
+SEGMENT_OVERLAP_SHARE = f"""
+WITH weights AS ({BLEND_WEIGHTS}),
+overlap_cells AS ({MESH_OVERLAP})
+SELECT case_id, segment, domain, count(*) AS cells,
+       count(*) FILTER (distance_km <= 0.5) AS covered,
+       count(*) FILTER (o.inner) AS blendable,
+       count(*) FILTER (distance_km <= 0.5) / count(*) AS covered_share,
+       count(*) FILTER (o.inner) / count(*) AS blendable_share,
+       avg(1 - CAST(w AS DOUBLE)) AS previous_share
+FROM overlap_cells o JOIN weights USING (case_id, segment, domain, cell_id)
+GROUP BY case_id, segment, domain
+"""

@@ -43,7 +43,6 @@ def parse_paths(product_files: DataFrame) -> DataFrame:
     """Kind and path keys of every listed file (no case lookup yet)."""
     p = F.col("path")
     name = _name(p)
-    in_seg = p.rlike(_SEG_DIR)
     in_run = p.rlike(_RUN_DIR)
     kind = (
         F.when(name.startswith("lam_input_IC_"), "ic_input")
@@ -282,8 +281,16 @@ def first_match(storm_cases: DataFrame, product_files: DataFrame) -> DataFrame:
 
 def pair_segments(storm_cases: DataFrame, product_files: DataFrame) -> DataFrame:
     """Per segment k and domain: the previous production state and mesh, the current trial state and mesh."""
+    pairs = paired_inputs(storm_cases, product_files)
+    return pairs.drop(*[c for c in pairs.columns if c.endswith("_status")])
+
+
+def paired_inputs(storm_cases: DataFrame, product_files: DataFrame) -> DataFrame:
+    """``pair_segments`` with the status of each input: ``found``, ``missing`` or ``ambiguous``."""
     res = resolve_unique(storm_cases, product_files)
-    single = res.select(*KEY, F.when(F.col("status") == 0, F.get(F.col("candidates"), 0)).alias("path"))
+    single = res.select(*KEY, F.when(F.col("status") == 0, F.get(F.col("candidates"), 0)).alias("path"),
+                        F.element_at(F.array(*map(F.lit, ("found", "missing", "ambiguous"))),
+                                     F.col("status") + 1).alias("status"))
     seg = segments(parse_cases(storm_cases)).select(
         "case_id", F.col("segment").cast("int").alias("segment"), "start_ts", "end_ts", "nests",
         "first_segment")
@@ -298,7 +305,8 @@ def pair_segments(storm_cases: DataFrame, product_files: DataFrame) -> DataFrame
         s = single.filter(F.col("kind") == kind)
         s = s.filter(F.col("run") == run) if run else s.filter(F.col("run").isNull())
         s = s.select("case_id", (F.col("segment") + F.lit(seg_offset)).alias("segment"), "domain",
-                     F.col("ts").alias("_ts_" + alias), F.col("path").alias(alias))
+                     F.col("ts").alias("_ts_" + alias), F.col("path").alias(alias),
+                     F.col("status").alias(alias + "_status"))
         return s, ts_col
 
     out = pairs
@@ -317,8 +325,9 @@ def pair_segments(storm_cases: DataFrame, product_files: DataFrame) -> DataFrame
             out = out.join(s.withColumnRenamed("_ts_" + alias, tcol), on=cond + [tcol], how="left")
     complete = (F.col("prev_state").isNotNull() & F.col("prev_grid").isNotNull()
                 & F.col("background").isNotNull() & F.col("grid").isNotNull())
-    return out.select("case_id", "segment", "domain", "prev_state", "prev_grid", "background", "grid",
-                      complete.alias("complete"))
+    inputs = ["prev_state", "prev_grid", "background", "grid"]
+    status = [F.coalesce(f"{c}_status", F.lit("missing")).alias(f"{c}_status") for c in inputs]
+    return out.select("case_id", "segment", "domain", *inputs, complete.alias("complete"), *status)
 
 
 def domain_coverage(storm_cases: DataFrame, product_files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormnest.functions.values import PARENT_MESH_ID, fill_lookup, is_valid, metadata_kind
+from stormnest.functions.values import PARENT_MESH_ID, fill_lookup, metadata_kind
 from stormnest.session import small_lookup
 
 VALUE_KEY = ["mesh_id", "run", "ts", "variable", "level", "element_id"]
@@ -51,23 +51,12 @@ def with_metadata(values: DataFrame, variable_attrs: DataFrame,
     return v.join(meta, on=["product_kind", "variable"], how="left")
 
 
-def location_of(dims: Column) -> Column:
-    return F.when(F.coalesce(F.array_contains(dims, "ncells_2"), F.lit(False)), "edge").otherwise("cell")
-
-
 def level_kind(dims: Column) -> Column:
     return (F.when(F.array_contains(dims, "height"), "full")
              .when(F.array_contains(dims, "height_2"), "half")
              .otherwise("surface"))
 
 
-def valid_values(values: DataFrame, variable_attrs: DataFrame,
-                 parent_mesh_id: str = PARENT_MESH_ID) -> DataFrame:
-    """Values that are finite and not fills; the rest are treated as missing."""
-    m = with_metadata(values, variable_attrs, parent_mesh_id)
-    return m.filter(is_valid(F.col("value"), F.col("fill"))).select(*values.columns)
-
-
 def select_variables(grid_values: DataFrame, keep=None, drop=("vn", "z_mc")) -> DataFrame:
     """Keep (if given) or drop variables by exact name; rows are copied unchanged."""
     out = grid_values
@@ -97,16 +86,13 @@ def renumber_levels(grid_values: DataFrame, variable_attrs: DataFrame,
 def attach_static(grid_values: DataFrame, parent_mesh_id: str = PARENT_MESH_ID,
                   static_variable: str = "z_ifc") -> DataFrame:
     """Every driving snapshot with the time-invariant heights of its earliest snapshot added."""
-    cur = current_values(grid_values.filter(F.col("mesh_id") == parent_mesh_id))
-    cur = cur.select(*VALUE_KEY, "value")
-    static_ts = cur.filter(F.col("variable") == static_variable).groupBy("mesh_id", "run") \
-        .agg(F.min("ts").alias("static_ts"))
-    static = cur.join(static_ts, on=["mesh_id", "run"], how="inner") \
-        .filter((F.col("ts") == F.col("static_ts")) & (F.col("variable") == static_variable)) \
-        .drop("ts", "static_ts")
-    times = cur.select("mesh_id", "run", "ts").distinct()
+    raw = grid_values.filter(F.col("mesh_id") == parent_mesh_id)
+    heights = raw.filter(F.col("variable") == static_variable)
+    first = heights.groupBy("mesh_id", "run").agg(F.min("ts").alias("ts"))
+    static = current_values(heights.join(first, on=["mesh_id", "run", "ts"], how="left_semi")).drop("ts")
+    times = raw.select("mesh_id", "run", "ts").distinct()
     stamped = times.join(static, on=["mesh_id", "run"], how="inner").select(*VALUE_KEY, "value")
-    others = cur.filter(F.col("variable") != static_variable)
+    others = current_values(raw.filter(F.col("variable") != static_variable)).select(*VALUE_KEY, "value")
     return others.unionByName(stamped)
 
 

@@ -63,12 +63,8 @@ def triangles(mesh_cells: DataFrame) -> DataFrame:
     )
 
 
-def conservative_weights(src_cells: DataFrame, dst_cells: DataFrame) -> DataFrame:
-    """Conservative weights from the ``src_cells`` meshes to the ``dst_cells`` meshes.
-
-    Returns ``src_mesh_id``, ``dst_mesh_id``, ``src_id``, ``dst_id``, ``weight``;
-    the weights of a covered target cell sum to 1.
-    """
+def overlap_areas(src_cells: DataFrame, dst_cells: DataFrame) -> DataFrame:
+    """``src_mesh_id``, ``dst_mesh_id``, ``src_id``, ``dst_id`` and ``area`` (km2) of overlapping cells."""
     # Materialised once: the geometry feeds the bucketing, the distance filter
     # and the clipping, and inlining it into all three exceeds code-size limits.
     src = cut_lineage(triangles(src_cells))
@@ -77,7 +73,7 @@ def conservative_weights(src_cells: DataFrame, dst_cells: DataFrame) -> DataFram
     reach_dst = dst.agg(F.max("radius_km")).first()[0]
     if reach is None or reach_dst is None:
         return src_cells.sparkSession.createDataFrame(
-            [], "src_mesh_id string, dst_mesh_id string, src_id bigint, dst_id bigint, weight double")
+            [], "src_mesh_id string, dst_mesh_id string, src_id bigint, dst_id bigint, area double")
     radius = float(reach + reach_dst) * 1.000001
     left = dst.select(F.col("mesh_id").alias("dst_mesh_id"), F.col("cell_id").alias("dst_id"),
                       F.col("tri").alias("dst_tri"), "radius_km", "x", "y", "z")
@@ -89,7 +85,16 @@ def conservative_weights(src_cells: DataFrame, dst_cells: DataFrame) -> DataFram
     areas = cand.select("src_mesh_id", "dst_mesh_id", "src_id", "dst_id",
                         clip.overlap_area_km2(F.col("src_tri"), F.col("dst_tri")).alias("area"),
                         S.triangle_area_km2(*_vec3(F.col("dst_tri"))).alias("dst_area"))
-    areas = areas.filter(F.col("area") > F.col("dst_area") * F.lit(MIN_OVERLAP_SHARE))
+    return areas.filter(F.col("area") > F.col("dst_area") * F.lit(MIN_OVERLAP_SHARE)).drop("dst_area")
+
+
+def conservative_weights(src_cells: DataFrame, dst_cells: DataFrame) -> DataFrame:
+    """Conservative weights from the ``src_cells`` meshes to the ``dst_cells`` meshes.
+
+    Returns ``src_mesh_id``, ``dst_mesh_id``, ``src_id``, ``dst_id``, ``weight``;
+    the weights of a covered target cell sum to 1.
+    """
+    areas = overlap_areas(src_cells, dst_cells)
     covered = areas.groupBy("dst_mesh_id", "dst_id").agg(F.sum("area").alias("covered"))
     return areas.join(covered, on=["dst_mesh_id", "dst_id"], how="inner").select(
         "src_mesh_id", "dst_mesh_id", "src_id", "dst_id", (F.col("area") / F.col("covered")).alias("weight"))
@@ -106,10 +111,20 @@ def parent_to_nests(mesh_cells: DataFrame, parent_mesh_id: str = PARENT_MESH_ID)
     return conservative_weights(src, dst)
 
 
+def parent_overlaps(mesh_cells: DataFrame, parent_mesh_id: str = PARENT_MESH_ID) -> DataFrame:
+    """Overlap areas of the parent mesh with every other stored mesh."""
+    on_parent = F.col("mesh_id") == parent_mesh_id
+    return overlap_areas(mesh_cells.filter(on_parent), mesh_cells.filter(~on_parent))
+
+
 def driving_cell_values(grid_values: DataFrame, variable_attrs: DataFrame,
-                        parent_mesh_id: str = PARENT_MESH_ID) -> DataFrame:
-    """Current parent-mesh values of cell variables with a validity flag."""
-    cur = current_values(grid_values.filter(F.col("mesh_id") == parent_mesh_id), spread_by=["element_id"])
+                        parent_mesh_id: str = PARENT_MESH_ID,
+                        spread_by: tuple[str, ...] = ("element_id", "run", "ts")) -> DataFrame:
+    """Current parent-mesh values of cell variables with a validity flag.
+
+    ``spread_by`` names the key that the next join uses, so that both share one shuffle.
+    """
+    cur = current_values(grid_values.filter(F.col("mesh_id") == parent_mesh_id), spread_by=spread_by)
     m = with_metadata(cur, variable_attrs, parent_mesh_id)
     on_edges = F.coalesce(F.array_contains(F.col("dims"), "ncells_2"), F.lit(False))
     return m.filter(~on_edges).select(
@@ -117,17 +132,22 @@ def driving_cell_values(grid_values: DataFrame, variable_attrs: DataFrame,
         is_valid(F.col("value"), F.col("fill")).alias("valid"))
 
 
-def apply_weights(values: DataFrame, weights: DataFrame, extra_condition: Column | None = None) -> DataFrame:
+def apply_weights(values: DataFrame, weights: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
     """``sum(w * v) / sum(w)`` per target cell over valid sources, NULL when none is valid.
 
     ``values``: ``run, ts, variable, level, element_id, value, valid`` (source
-    cells). ``weights``: ``dst_mesh_id, src_id, dst_id, weight`` and any columns
-    ``extra_condition`` refers to.
+    cells). ``weights``: ``dst_mesh_id, src_id, dst_id, weight``. ``snapshots``
+    (``dst_mesh_id, run, ts``, no repeats) lists which snapshots each target mesh
+    wants; without it, every mesh gets all of them. Source values then meet only
+    the meshes that want their snapshot, and a source cell under many nests is
+    spread over as many tasks as it has snapshots.
     """
-    w = weights.withColumnRenamed("src_id", "element_id")
-    j = values.join(w, on="element_id", how="inner")
-    if extra_condition is not None:
-        j = j.filter(extra_condition)
+    w = weights.select("dst_mesh_id", F.col("src_id").alias("element_id"), "dst_id", "weight")
+    on = ["element_id"]
+    if snapshots is not None:
+        w = w.join(snapshots, on="dst_mesh_id", how="inner")
+        on += ["run", "ts"]
+    j = values.join(w, on=on, how="inner")
     ok = F.col("valid")
     agg = j.groupBy("dst_mesh_id", "run", "ts", "variable", "level", "dst_id").agg(
         F.sum(F.when(ok, F.col("weight") * F.col("value"))).alias("_wv"),
@@ -135,3 +155,37 @@ def apply_weights(values: DataFrame, weights: DataFrame, extra_condition: Column
     )
     return agg.select("dst_mesh_id", "run", "ts", "variable", "level", "dst_id",
                       F.try_divide(F.col("_wv"), F.col("_w")).alias("value"))
+
+
+def conservation(values: DataFrame, overlaps: DataFrame, snapshots: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Whether remapping keeps the area integral of each driving field.
+
+    ``driving_integral`` sums overlap area times source value over overlaps with a valid source;
+    ``remap_integral`` sums remapped value times covered area over target cells. They differ where
+    a target cell is covered in part by sources without a value, whose area is ``missing_km2``.
+    ``conserved`` allows ``tolerance`` of the integral of absolute values. Slabs without any valid
+    value have NULL integrals and are not conserved. ``snapshots`` is as in ``apply_weights``.
+    """
+    slab = ["dst_mesh_id", "run", "ts", "variable", "level"]
+    usable = values.filter("valid")
+    areas = overlaps.select("dst_mesh_id", F.col("src_id").alias("element_id"), "dst_id", "area")
+    whole = areas.groupBy("dst_mesh_id", "dst_id").agg(F.sum("area").alias("cell_km2"))
+    j = usable.join(areas.join(snapshots, on="dst_mesh_id"), on=["element_id", "run", "ts"], how="inner")
+    integral = F.col("area") * F.col("value")
+    cells = j.groupBy(*slab, "dst_id").agg(
+        F.sum(integral).alias("av"), F.sum(F.abs(integral)).alias("size"), F.sum("area").alias("valid_km2"))
+    totals = cells.join(whole, on=["dst_mesh_id", "dst_id"], how="inner").groupBy(*slab).agg(
+        F.sum("av").alias("driving_integral"), F.sum("size").alias("size"), F.sum("valid_km2").alias("valid_km2"),
+        F.sum(F.col("av") / F.col("valid_km2") * F.col("cell_km2")).alias("remap_integral"),
+        F.sum(F.col("cell_km2") - F.col("valid_km2")).alias("gap_km2"), F.sum("cell_km2").alias("touched_km2"))
+    # Slabs without a single valid value, and meshes' cells without one, appear here only.
+    listed = values.select("run", "ts", "variable", "level").distinct().join(snapshots, on=["run", "ts"], how="inner")
+    covered = whole.groupBy("dst_mesh_id").agg(F.sum("cell_km2").alias("covered_km2"))
+    out = listed.join(covered, on="dst_mesh_id", how="inner").join(totals, on=slab, how="left")
+    # Summed from the gaps of partly filled cells, so that a full slab gives exactly zero or rounding noise.
+    bare = F.col("covered_km2") - F.coalesce("touched_km2", F.lit(0.0))
+    missing = F.coalesce("gap_km2", F.lit(0.0)) + bare
+    missing = F.when(missing > F.col("covered_km2") * F.lit(1e-12), missing).otherwise(F.lit(0.0))
+    close = F.abs(F.col("remap_integral") - F.col("driving_integral")) <= F.lit(tolerance) * F.col("size")
+    return out.select(*slab, "covered_km2", missing.alias("missing_km2"), "driving_integral", "remap_integral",
+                      F.coalesce(close, F.lit(False)).alias("conserved"))

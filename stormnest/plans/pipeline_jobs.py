@@ -10,7 +10,7 @@ from stormnest.operators import catalog, nests, surface
 from stormnest.operators.blend import nest_keys
 from stormnest.operators.corridor import KEY, nest_mesh_id
 from stormnest.operators.fields import attach_static
-from stormnest.plans.nest_jobs import with_mask_name
+from stormnest.plans.nest_jobs import write_masks
 from stormnest.plans.remap_jobs import (
     boundary_weights,
     boundary_zone_cells,
@@ -44,8 +44,8 @@ def run_preprocess_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     masks: list[DataFrame] = []
     built = cut_lineage(nests.build_nests(cases, t.track_fixes, t.mesh_cells, masks_out=masks))
     write_product(built, "chain/nests", KEY)
-    for m in masks:
-        write_product(with_mask_name(m, cases), "chain/masks", ["case_id", "mask_name"])
+    if masks:
+        write_masks(masks, cases, "chain/masks")
     meshes = cut_lineage(as_mesh_cells(built).unionByName(
         t.mesh_cells.filter(F.col("mesh_id") == PARENT_MESH_ID)))
 
@@ -61,8 +61,8 @@ def run_preprocess_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     ic = store_initial(ic, matches, "chain/initial")
 
     keyed = cut_lineage(boundary_weights(meshes, cases, boundary_zone_cells(meshes)))
-    static = attach_static(t.grid_values.filter(F.col("mesh_id") == PARENT_MESH_ID))
-    bc = cut_lineage(remap_boundary(static, keyed, attrs))
+    driving = t.grid_values.filter(F.col("mesh_id") == PARENT_MESH_ID)
+    bc = cut_lineage(remap_boundary(attach_static(driving), keyed, attrs, times=driving))
     write_product(bc, "chain/boundary", ["case_id", "segment", "ts"])
 
     audit = catalog.audit_products(cases, t.product_files)

@@ -5,7 +5,8 @@ then recomputed from every stored value of them (latest written wins) and
 their output partitions (case, segment, time) are replaced. A batch that
 carries interface heights redoes every snapshot of its run, since the
 static heights are stamped on all of them. Remap weights are computed once
-per source and reused by every batch.
+per boundary mesh and reused by every batch. Meshes and cases that are new at
+a start get their weights then, along with the snapshots stored so far.
 """
 
 from __future__ import annotations
@@ -17,9 +18,17 @@ from pyspark.sql import functions as F
 
 from stormnest.functions.values import PARENT_MESH_ID
 from stormnest.operators.fields import attach_static
-from stormnest.plans.remap_jobs import STATIC_VARIABLE, boundary_weights, remap_boundary
+from stormnest.plans.remap_jobs import (
+    STATIC_VARIABLE,
+    boundary_weights,
+    boundary_zone_cells,
+    mesh_windows,
+    remap_boundary,
+)
+from stormnest.session import cut_lineage
 from stormnest.streaming.common import exists, file_stream, state_dir, write_batch
 
+MESH_WINDOW = ["dst_mesh_id", "start_ts", "end_ts", "expname"]
 OUTPUT_SCHEMA = ("case_id string, segment int, ts timestamp, variable string, level int, cell_id bigint, "
                  "value double")
 
@@ -29,9 +38,26 @@ def stream_boundary(spark: SparkSession, values_path: str, storm_cases: DataFram
     """Run the boundary stream over everything that has landed, then return the stored states."""
     root = state_dir(spark, "boundary", values_path)
     raw, out, wpath = (os.path.join(root, n) for n in ("raw", "states", "weights"))
-    if not exists(spark, wpath):
-        boundary_weights(mesh_cells, storm_cases).write.mode("overwrite").parquet(wpath)
-    weights = spark.read.parquet(wpath)
+
+    def store(result: DataFrame) -> None:
+        (result.hint("rebalance", "case_id", "segment", "ts").write.mode("overwrite")
+               .option("partitionOverwriteMode", "dynamic")
+               .partitionBy("case_id", "segment", "ts").parquet(out))
+
+    zone = boundary_zone_cells(mesh_cells)
+    if exists(spark, wpath):
+        # A mesh is known with its window and driving run; a change of either redoes it.
+        known = spark.read.parquet(wpath).select(*MESH_WINDOW).distinct()
+        new = mesh_windows(zone, storm_cases).join(known, on=MESH_WINDOW, how="left_anti")
+        zone = zone.join(new.select(F.col("dst_mesh_id").alias("mesh_id")), on="mesh_id", how="left_semi")
+    added = cut_lineage(boundary_weights(mesh_cells, storm_cases, zone))
+    if not added.isEmpty() and exists(spark, raw):
+        seen = spark.read.parquet(raw).drop("batch")
+        store(remap_boundary(attach_static(seen), added, variable_attrs, times=seen))
+    # Stored last: after a stop before this line, the next start finds the meshes new again.
+    (added.withColumns({"case": F.col("case_id"), "part": F.col("segment")}).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("case", "part").parquet(wpath))
+    weights = spark.read.schema(added.schema).parquet(wpath)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -46,10 +72,7 @@ def stream_boundary(spark: SparkSession, values_path: str, storm_cases: DataFram
             stored.join(redo.select("run").distinct(), on="run", how="left_semi")
                   .filter(F.col("variable") == STATIC_VARIABLE))
         merged = attach_static(needed).join(redo, on=["run", "ts"], how="left_semi")
-        result = remap_boundary(merged, weights, variable_attrs)
-        (result.hint("rebalance", "case_id", "segment", "ts").write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy("case_id", "segment", "ts").parquet(out))
+        store(remap_boundary(merged, weights, variable_attrs, times=redo))
 
     q = (file_stream(spark, values_path, "grid_values", max_files).writeStream
          .foreachBatch(update).option("checkpointLocation", os.path.join(root, "checkpoint"))
