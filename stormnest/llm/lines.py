@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormnest.llm.cuckoo import CuckooFilter
-from stormnest.llm.texts import map_texts
+from stormnest.llm.texts import map_texts, packed
 
 MIN_LENGTH = 40
 MIN_DOCS = 5
@@ -54,7 +54,7 @@ def line_holders(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     def keys(texts: list[str]) -> list:
         return [pa.array([list({k for x in _lines(t) if (k := line_key(x, min_length))}) for t in texts], pa.list_(pa.binary()))]
 
-    found = map_texts(docs.withColumnRenamed("doc_id", "_id"), keys, "lines array<binary>", keep=("_id",))
+    found = map_texts(docs.select(F.col("doc_id").alias("_id"), "text"), keys, "lines array<binary>", keep=("_id",))
     return found.select("_id", F.explode("lines").alias("line"))
 
 
@@ -154,7 +154,7 @@ def drop_repeated_lines(
     Lines are compared without outer white space and with A-Z in lower case. One of at least
     ``min_length`` characters that at least ``min_docs`` documents hold goes from all of them but
     the one with the largest ``doc_id``. The columns ``n_lines`` (before) and ``n_dropped`` are
-    added. A null or empty text is one empty line and comes back empty. A repeated ``doc_id``
+    added, or replaced if ``docs`` has them. A null or empty text is one empty line and comes back empty. A repeated ``doc_id``
     counts as often as it comes; rows with a null id are counted but keep their lines.
 
     ``index`` is the index of an earlier state of the corpus that already holds ``docs``; without
@@ -176,7 +176,7 @@ def drop_repeated_lines(
             rows.append((b"\n".join(kept).decode("utf-8", "surrogatepass") if gone else text, len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(dropped, docs["doc_id"] == dropped["_id"], "left")
-    cut = joined.withColumn("_cut", without(F.coalesce("text", F.lit("")), "_dropped"))
-    others = [F.col("_cut.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return cut.select(*others, "_cut.n_lines", "_cut.n_dropped")
+    joined = packed(docs).join(dropped, F.col("row.doc_id") == F.col("_id"), "left")
+    cut = joined.select("row", without(F.coalesce("row.text", F.lit("")), "_dropped").alias("cut"))
+    others = [F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return cut.select(*others, "cut.n_lines", "cut.n_dropped")

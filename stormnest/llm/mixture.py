@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stormnest.llm.texts import packed
 from stormnest.session import Stages, small_lookup
 
 SEED = 17
@@ -64,7 +65,7 @@ def mix_sources(
     ``weights`` has ``_source`` and ``weight``; by default, square roots of the sources' sizes. A
     document comes k times, where k is the Poisson quantile of a number hashed from its id, text
     and ``seed``: the same input gives the same mix, and documents can be added without changing
-    the fate of others at equal rates. The column ``copy`` numbers the copies from 1. Null is a
+    the fate of others at equal rates. The column ``copy`` numbers the copies from 1 and replaces one of that name. Null is a
     source like any other. Rows that repeat an id and text share their fate.
 
     The order comes from a hash too: every copy goes to a random partition and is sorted by a
@@ -74,9 +75,9 @@ def mix_sources(
     sizes = stages.put(source_sizes(docs, source_col))
     rates = repetition_rates(sizes, tempered_weights(sizes) if weights is None else weights, growth)
     steps = small_lookup(stages.put(rates.select("_source", poisson_steps("rate").alias("_steps"))))
-    drawn = docs.join(steps, F.col(f"`{source_col}`").eqNullSafe(F.col("_source")), "left")
-    place = uniform("doc_id", "text", seed=seed)
+    drawn = packed(docs.drop("copy")).join(steps, F.col(f"row.`{source_col}`").eqNullSafe(F.col("_source")), "left")
+    place = uniform("row.doc_id", "row.text", seed=seed)
     times = F.size(F.filter("_steps", lambda p: p < place))
-    copies = drawn.select(*docs.drop("copy").columns, F.explode(F.sequence(F.lit(0), times)).alias("copy")).where("copy > 0")
-    order = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    copies = drawn.select("row", F.explode(F.sequence(F.lit(0), times)).alias("copy")).where("copy > 0")
+    order = F.xxhash64("row.doc_id", "copy", F.lit(seed + 1))
+    return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy")

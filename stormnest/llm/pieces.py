@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormnest.llm.texts import grouped
+from stormnest.llm.texts import grouped, packed
 
 SEED = 11
 #: Characters that share one lattice; a longer run without spaces is cut there.
@@ -205,19 +205,21 @@ def encode(docs: DataFrame, model_path: str, seed: int = SEED, sharpness: float
     text exactly. ``model_path`` must be readable on every executor.
     """
     names = [c for c in docs.columns if c != "pieces"]
-    chosen = docs.select(*[F.col(f"`{c}`") for c in names], F.xxhash64("doc_id", F.lit(seed)).alias("_key"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1])
+    kept = docs.select(*[F.col(f"`{c}`") for c in names])
+    chosen = packed(kept).select("row", F.xxhash64("row.doc_id", F.lit(seed)).alias("key"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
     text_at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         voc = vocabulary(model_path, sharpness)
         for batch in batches:
-            texts = [t or "" for t in batch.column(text_at).to_pylist()]
+            columns, keys = batch.column(0).flatten(), batch.column(1).to_numpy()
+            texts = [t or "" for t in columns[text_at].to_pylist()]
             for part in grouped(texts, GROUP_CHARS):
-                rows = batch.slice(part.start, part.stop - part.start)
-                pieces, bounds = sample_pieces(texts[part], rows.column(len(names)).to_numpy(), voc)
+                pieces, bounds = sample_pieces(texts[part], keys[part], voc)
                 made = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(pieces))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], made], names=[*names, "pieces"])
+                kept_rows = [c.slice(part.start, part.stop - part.start) for c in columns]
+                yield pa.RecordBatch.from_arrays([*kept_rows, made], names=[*names, "pieces"])
 
     return chosen.mapInArrow(run, f"{fields}, pieces array<int>")
 

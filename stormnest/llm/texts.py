@@ -25,6 +25,11 @@ def grouped(texts: list[str], limit: int = GROUP_CHARS) -> Iterator[slice]:
         yield slice(begin, len(texts))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """All columns within one struct ``row``, so that columns which join them can have any name."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[[list[str]], list],

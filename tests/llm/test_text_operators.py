@@ -214,6 +214,22 @@ def test_empty_tables(spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_columns_of_any_name(spark, docs, rows):
+    """Columns that are named like those the operators work with change nothing."""
+    names = "_id _text _key _hash _source _steps _dropped _first row cut key order line recipe bits node root size rate weight toxic part score".split()
+    crowded = docs.select("*", *[mixture.F.lit(7).alias(n) for n in (*names, "n_lines", "copy", "pieces", "lang_pred", "keep_id")])
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
+    marks = docs.selectExpr("doc_id", "int(doc_id % 2) as toxic", "'x' as text")
+    results = {
+        "component_id": simhash.near_duplicate_groups, "keep_id": exact.exact_duplicates, "n_dropped": lines.drop_repeated_lines,
+        "pieces": lambda d: pieces.encode(d, model), "copy": mixture.mix_sources, "lang_pred": lambda d: language.identify(d, language.train(d)),
+        "email": pii.personal_data, "score": lambda d: toxicity.score(d, toxicity.train(d, marks)),
+    }
+    for column, operator in results.items():
+        plain, same = (sorted((r.doc_id, str(r[column])) for r in operator(d).collect()) for d in (docs, crowded))
+        assert plain == same, column
+
+
 def test_pipeline(spark, docs, tmp_path):
     import corpus_pipeline
 
