@@ -188,3 +188,75 @@ SELECT observed_track_id, candidate_track_id, mean_km, max_dp_hpa,
        coalesce(mean_km < 200 AND max_dp_hpa <= 20, false) AS passes
 FROM ranked WHERE rank = 1
 """
+
+MASK_CALENDAR_SHIFT = f"""
+WITH {CASES_CTE}, {FIXES_CTE}, {SEARCH_CTE},
+midnight AS (
+  SELECT c.case_id, s.segment, c.track_id, c.h, c.pad,
+         date_trunc('day', c.init) + to_microseconds(CAST(round((s.segment * c.h - c.pad) * 3600000000) AS BIGINT)) AS mask_start_ts
+  FROM segs s JOIN cases c ON c.case_id = s.case_id
+),
+shifted AS (
+  SELECT *, mask_start_ts + to_microseconds(CAST(round((h + 2 * pad) * 3600000000) AS BIGINT)) AS mask_end_ts FROM midnight
+),
+near AS (
+  SELECT DISTINCT p.case_id, p.segment, p.domain, p.cell_id
+  FROM cellpts p
+  JOIN shifted m ON m.case_id = p.case_id AND m.segment = p.segment
+  JOIN fixes f ON f.track_id = m.track_id AND f.ts BETWEEN m.mask_start_ts AND m.mask_end_ts
+  WHERE sqrt((p.x - 6371 * cos(radians(f.lat)) * cos(radians(f.lon))) ^ 2
+             + (p.y - 6371 * cos(radians(f.lat)) * sin(radians(f.lon))) ^ 2
+             + (p.z - 6371 * sin(radians(f.lat))) ^ 2) < p.width_km
+),
+counted AS (
+  SELECT n.case_id, n.segment, n.domain,
+         count(*) FILTER (WHERE n.dist < n.width_km) AS run_cells,
+         count(s.cell_id) AS midnight_cells,
+         count(s.cell_id) FILTER (WHERE n.dist < n.width_km) AS shared_cells
+  FROM nearest n
+  LEFT JOIN near s ON s.case_id = n.case_id AND s.segment = n.segment AND s.domain = n.domain AND s.cell_id = n.cell_id
+  WHERE n.width_km IS NOT NULL GROUP BY ALL
+)
+SELECT c.case_id, c.segment, c.domain, m.mask_start_ts, m.mask_end_ts, run_cells, midnight_cells, shared_cells,
+       run_cells = shared_cells AND midnight_cells = shared_cells AS same
+FROM counted c JOIN shifted m ON m.case_id = c.case_id AND m.segment = c.segment
+"""
+
+VALIDATE_CASES = f"""
+WITH {CASES_CTE},
+spans AS (SELECT track_id, min(ts) AS first_ts, max(ts) AS last_ts FROM track_fixes GROUP BY track_id),
+timed AS (
+  SELECT s.*, c.init, c.init IS NULL AS e_init,
+         s.first_segment < 0 OR s.last_segment < s.first_segment AS e_segments,
+         NOT isfinite(s.segment_reinit_hours) OR s.segment_reinit_hours <= 0 AS e_reinit,
+         coalesce(NOT isfinite(s.segment_length_added) OR s.segment_length_added < 0, false) AS e_padding
+  FROM storm_cases s JOIN cases c ON c.case_id = s.case_id
+),
+periods AS (
+  SELECT *, NOT (e_init OR e_segments OR e_reinit OR e_padding) AS sound,
+         CASE WHEN sound THEN init + to_hours(CAST(floor(first_segment * segment_reinit_hours) AS BIGINT))
+           - to_microseconds(CAST(round(coalesce(segment_length_added, 0) * 3600000000) AS BIGINT)) END AS begins,
+         CASE WHEN sound THEN init + to_hours(CAST(floor((last_segment + 1) * segment_reinit_hours) AS BIGINT))
+           + to_microseconds(CAST(round(coalesce(segment_length_added, 0) * 3600000000) AS BIGINT)) END AS ends
+  FROM timed
+),
+report AS (
+  SELECT case_id,
+         list_sort(list_filter([
+           CASE WHEN e_init THEN 'init_time' END, CASE WHEN e_segments THEN 'segments' END,
+           CASE WHEN e_reinit THEN 'reinit' END, CASE WHEN e_padding THEN 'padding' END,
+           CASE WHEN nests NOT BETWEEN 1 AND 3 THEN 'nests' END,
+           CASE WHEN len(dom_width) <> nests THEN 'width_count' END,
+           CASE WHEN len(list_filter(range(1, len(dom_width) + 1), lambda i: dom_width[i] IS NULL OR NOT isfinite(dom_width[i])
+                OR dom_width[i] <= 0 OR (i > 1 AND dom_width[i] >= dom_width[i - 1]))) > 0 THEN 'widths' END,
+           CASE WHEN sound AND NOT coalesce(first_ts <= begins AND last_ts >= ends, false) THEN 'track' END
+         ], lambda e: e IS NOT NULL)) AS errors,
+         list_sort(list_filter([
+           CASE WHEN segment_length_added IS NULL THEN 'padding_unset' END,
+           CASE WHEN NOT (regexp_full_match(project, '[A-Za-z0-9._-]+') AND regexp_full_match(variant, '[A-Za-z0-9._-]+')
+                AND regexp_full_match(expname, '[A-Za-z0-9._-]+')) THEN 'name' END
+         ], lambda e: e IS NOT NULL)) AS warnings
+  FROM periods LEFT JOIN spans USING (track_id)
+)
+SELECT *, len(errors) = 0 AS runnable FROM report
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sqlref import assert_same, run_sql
-from stormnest.operators import calendar, corridor, track
+from stormnest.operators import calendar, cases, corridor, track
 from stormnest.operators import track_sql as Q
 from stormnest.sources.tables import Tables
 
@@ -26,6 +26,9 @@ CASES = [
      Q.CORRIDOR_CELL_COUNTS, ["case_id", "segment", "domain"]),
     ("cut_mesh", lambda t: corridor.cut_mesh(t.storm_cases, t.track_fixes, t.mesh_cells), Q.CUT_MESH,
      ["case_id", "segment", "domain", "cell_id"]),
+    ("mask_calendar_shift", lambda t: corridor.mask_calendar_shift(t.storm_cases, t.track_fixes, t.mesh_cells),
+     Q.MASK_CALENDAR_SHIFT, ["case_id", "segment", "domain"]),
+    ("validate_cases", lambda t: cases.validate_cases(t.storm_cases, t.track_fixes), Q.VALIDATE_CASES, ["case_id"]),
     ("best_fit_track", lambda t: track.best_fit_track(t.track_fixes), Q.BEST_FIT_TRACK,
      ["observed_track_id", "candidate_track_id"]),
     ("track_quality", lambda t: track.track_quality(t.track_fixes), Q.TRACK_QUALITY, ["observed_track_id"]),
@@ -40,6 +43,30 @@ def test_matches_reference_sql(spark, request, folder, name, build, sql, key):
     assert_same(got, run_sql(data_dir, sql), key, rel=1e-9, abs_=1e-6)
 
 
+def test_faulty_cases_are_reported(spark):
+    """The settings are made up; each row but the first breaks some of them."""
+    nan, inf = float("nan"), float("inf")
+    sound = ("p", "v", "e", 1, "2020-09-07T00:00:00Z", 12.0, 3.0, 2, [50.0, 20.0], 0, 3, None)
+    change = lambda **new: tuple(new.get(n, v) for n, v in zip("project variant expname track init h pad nests widths first last spinup".split(), sound))
+    given = [
+        (sound, [], []),
+        (change(init="7 Sept", project="a b"), ["init_time"], ["name"]),
+        (change(first=2, last=1, h=nan, pad=-1.0), ["padding", "reinit", "segments"], []),
+        (change(h=inf, variant="v\n"), ["reinit"], ["name"]),
+        (change(nests=4, widths=[50.0, 50.0]), ["nests", "width_count", "widths"], []),
+        (change(widths=[50.0, None]), ["widths"], []),
+        (change(last=4, pad=None), ["track"], ["padding_unset"]),
+        (change(h=1e300), ["track"], []),
+        (change(track=9), ["track"], []),
+    ]
+    schema = ("case_id int, project string, variant string, expname string, track_id bigint, init_time string, segment_reinit_hours double, "
+              "segment_length_added double, nests int, dom_width array<double>, first_segment int, last_segment int, spinup_hours double")
+    table = spark.createDataFrame([(i, *settings) for i, (settings, _, _) in enumerate(given)], schema)
+    fixes = spark.sql("SELECT 1L AS track_id, explode(array(timestamp'2020-09-06 21:00:00', timestamp'2020-09-09 03:00:00')) AS ts")
+    for r in cases.validate_cases(table, fixes).collect():
+        assert (r.errors, r.warnings, r.runnable) == (*given[r.case_id][1:], not given[r.case_id][1]), r
+
+
 def test_calendar_worked_example(spark):
     cases = spark.createDataFrame(
         [("c", "p", "v", "e", 1, "2020-09-07T00:00:00Z", 12.0, 3.0, 1, [10.0], 0, 3, None)],
