@@ -17,9 +17,10 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormnest.functions.geo import EARTH_RADIUS_KM, chord_km, unit_lat_deg, unit_lon_deg, xyz_from_degrees
+from stormnest.functions.geo import EARTH_RADIUS_KM, chord_km, unit_lat_deg, unit_lon_deg, wrap_lon_deg, xyz_from_degrees
 from stormnest.operators.spatial import nearest
-from stormnest.session import cut_lineage
+from stormnest.operators.track import best_fit_track, clean_track
+from stormnest.session import cut_lineage, small_lookup
 
 GRID = ["ts", "ix", "iy"]
 M_PER_DEG = EARTH_RADIUS_KM * 1000.0 * math.pi / 180.0
@@ -192,3 +193,28 @@ def score_tracks(tracks: DataFrame, observed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_common"), F.avg("d").alias("mean_km"))
     w = Window.partitionBy("observed_track_id").orderBy("mean_km", "candidate_track_id")
     return scored.withColumn("rank", F.row_number().over(w))
+
+
+def wind_profile(wind_frames: DataFrame, track_fixes: DataFrame, ring_km: float = 25.0, max_km: float = 300.0) -> DataFrame:
+    """Mean swirling wind in rings around the centre of each best-fit candidate track.
+
+    The wind counts as positive if it blows anticlockwise. A calm inner ring within a windy one is
+    an eye. Frames without a fix at their time, and points without wind or exactly at the centre,
+    take no part.
+    """
+    best = best_fit_track(track_fixes).filter(F.col("rank") == 1).select(F.col("candidate_track_id").alias("track_id"))
+    fixes = clean_track(track_fixes).join(best, on="track_id", how="left_semi")
+    centres = fixes.groupBy("track_id", "ts").agg(F.min_by(F.struct("lon", "lat"), "point_id").alias("c"))
+    centres = centres.select("track_id", "ts", F.col("c.lon").alias("clon"), F.col("c.lat").alias("clat"))
+
+    windy = wind_frames.filter(~F.isnan(F.col("u10") + F.col("v10")) & (F.col("u10") + F.col("v10")).isNotNull())
+    near = windy.join(small_lookup(centres), on="ts").withColumn("distance", chord_km(
+        *xyz_from_degrees(F.col("lon"), F.col("lat")), *xyz_from_degrees(F.col("clon"), F.col("clat"))))
+    dx = wrap_lon_deg(F.col("lon") - F.col("clon")) * F.cos(F.radians(F.col("clat")))
+    dy = F.col("lat") - F.col("clat")
+    swirl = near.filter(F.col("distance") < max_km).select(
+        "track_id", "ts", F.floor(F.col("distance") / ring_km).cast("int").alias("ring"),
+        F.try_divide(F.col("v10") * dx - F.col("u10") * dy, F.sqrt(dx * dx + dy * dy)).alias("wind"))
+    rings = swirl.filter(F.col("wind").isNotNull()).groupBy("track_id", "ts", "ring").agg(
+        F.count(F.lit(1)).alias("points"), F.avg("wind").alias("mean_wind"))
+    return rings.select("track_id", "ts", "ring", (ring_km * (F.col("ring") + 1)).alias("outer_km"), "points", "mean_wind")

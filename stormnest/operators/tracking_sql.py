@@ -1,4 +1,6 @@
-"""Reference SQL for the vorticity of 10 m wind (DuckDB dialect, tables as views)."""
+"""Reference SQL for the vorticity and the swirl of 10 m wind (DuckDB dialect, tables as views)."""
+
+from stormnest.operators.track_sql import TRACK_PAIRS_CTE
 
 VORTICITY = """
 SELECT c.ts, c.ix, c.iy, c.lon, c.lat,
@@ -11,3 +13,25 @@ LEFT JOIN wind_frames w ON w.ts = c.ts AND w.ix = c.ix - 1 AND w.iy = c.iy
 LEFT JOIN wind_frames n ON n.ts = c.ts AND n.ix = c.ix AND n.iy = c.iy + 1
 LEFT JOIN wind_frames s ON s.ts = c.ts AND s.ix = c.ix AND s.iy = c.iy - 1
 """
+
+WIND_PROFILE = f"""
+WITH {TRACK_PAIRS_CTE},
+centres AS (
+  SELECT track_id, ts, arg_min(lon, point_id) AS clon, arg_min(lat, point_id) AS clat
+  FROM fixes WHERE track_id IN (SELECT candidate_track_id FROM ranked WHERE rank = 1)
+  GROUP BY track_id, ts
+),
+points AS (
+  SELECT c.track_id, w.ts, w.u10, w.v10, w.lat - clat AS dy,
+         (w.lon - clon - 360 * ceil((w.lon - clon - 180) / 360)) * cos(radians(clat)) AS dx,
+         6371 * sqrt((cos(radians(w.lat)) * cos(radians(w.lon)) - cos(radians(clat)) * cos(radians(clon))) ^ 2
+                     + (cos(radians(w.lat)) * sin(radians(w.lon)) - cos(radians(clat)) * sin(radians(clon))) ^ 2
+                     + (sin(radians(w.lat)) - sin(radians(clat))) ^ 2) AS distance
+  FROM wind_frames w JOIN centres c ON c.ts = w.ts
+  WHERE w.u10 IS NOT NULL AND w.v10 IS NOT NULL AND NOT isnan(w.u10) AND NOT isnan(w.v10)
+)
+SELECT track_id, ts, CAST(floor(distance / 25) AS INTEGER) AS ring, 25.0::DOUBLE * (floor(distance / 25) + 1) AS outer_km,
+       count(*) AS points, avg((v10 * dx - u10 * dy) / sqrt(dx ^ 2 + dy ^ 2)) AS mean_wind
+FROM points WHERE distance < 300 AND (dx <> 0 OR dy <> 0)
+GROUP BY ALL
+"""

@@ -47,3 +47,8 @@ def run_derive_storm_track(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = best.join(tracks.withColumnRenamed("track_id", "candidate_track_id"),
                        on="candidate_track_id", how="inner")
     return chosen.select("observed_track_id", "candidate_track_id", "n_common", "mean_km", "ts", "lon", "lat")
+
+
+def run_wind_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tracking.wind_profile(t.wind_frames, t.track_fixes)
