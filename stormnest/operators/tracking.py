@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormnest.functions.geo import EARTH_RADIUS_KM, chord_km, unit_lat_deg, unit_lon_deg, wrap_lon_deg, xyz_from_degrees
+from stormnest.functions.timefmt import hours_between
 from stormnest.operators.spatial import nearest
-from stormnest.operators.track import best_fit_track, clean_track
+from stormnest.operators.track import best_fit_track, clean_track, track_quality
 from stormnest.session import cut_lineage, small_lookup
 
 GRID = ["ts", "ix", "iy"]
@@ -218,3 +219,42 @@ def wind_profile(wind_frames: DataFrame, track_fixes: DataFrame, ring_km: float
     rings = swirl.filter(F.col("wind").isNotNull()).groupBy("track_id", "ts", "ring").agg(
         F.count(F.lit(1)).alias("points"), F.avg("wind").alias("mean_wind"))
     return rings.select("track_id", "ts", "ring", (ring_km * (F.col("ring") + 1)).alias("outer_km"), "points", "mean_wind")
+
+
+def _life_cycles(track_fixes: DataFrame) -> DataFrame:
+    """Time of each track's lowest pressure, the fall from the highest one before and the rise after.
+
+    Of equal lowest pressures, the earliest counts.
+    """
+    p = F.col("pressure_hpa")
+    fixes = clean_track(track_fixes).filter(p.isNotNull() & ~F.isnan(p)).select("track_id", "ts", "pressure_hpa")
+    peaks = fixes.groupBy("track_id").agg(F.min(F.struct("pressure_hpa", "ts")).alias("peak"))
+    highest = lambda when: F.max(F.when(when, p - F.col("peak.pressure_hpa")))
+    return fixes.join(peaks, on="track_id").groupBy("track_id", F.col("peak.ts").alias("peak_ts")).agg(
+        F.coalesce(highest(F.col("ts") < F.col("peak.ts")), F.lit(0.0)).alias("deepening"),
+        F.coalesce(highest(F.col("ts") > F.col("peak.ts")), F.lit(0.0)).alias("filling"))
+
+
+def reference_run_check(wind_frames: DataFrame, track_fixes: DataFrame) -> DataFrame:
+    """Whether a driving run holds each observed storm well enough to cut segments from it.
+
+    Per observed track: how close its best candidate comes, how much later that one is deepest,
+    how both deepen and fill, and the ring of the candidate's strongest mean wind. ``has_eye`` tells
+    whether a weaker ring lies within that one at the same time.
+    """
+    life = _life_cycles(track_fixes)
+    side = lambda name: life.select(F.col("track_id").alias(f"{name}_track_id"), F.col("peak_ts").alias(f"_{name}_peak"),
+                                    F.col("deepening").alias(f"_{name}_deepening"), F.col("filling").alias(f"_{name}_filling"))
+    inner = Window.partitionBy("track_id", "ts").orderBy("ring").rowsBetween(Window.unboundedPreceding, -1)
+    weaker = F.coalesce(F.min("mean_wind").over(inner) < F.col("mean_wind"), F.lit(False))
+    rings = wind_profile(wind_frames, track_fixes).withColumn("has_eye", weaker)
+    walls = rings.groupBy(F.col("track_id").alias("candidate_track_id")).agg(
+        F.min_by(F.struct("outer_km", "has_eye"), F.struct(-F.col("mean_wind"), "ts", "ring")).alias("wall"))
+    out = (track_quality(track_fixes).join(side("observed"), on="observed_track_id", how="left")
+           .join(side("candidate"), on="candidate_track_id", how="left").join(walls, on="candidate_track_id", how="left"))
+    return out.select(
+        "observed_track_id", "candidate_track_id", "mean_km", "max_dp_hpa", F.col("passes").alias("track_ok"),
+        hours_between(F.col("_candidate_peak"), F.col("_observed_peak")).alias("lag_hours"),
+        F.col("_observed_deepening").alias("observed_deepening"), F.col("_candidate_deepening").alias("model_deepening"),
+        F.col("_observed_filling").alias("observed_filling"), F.col("_candidate_filling").alias("model_filling"),
+        F.col("wall.outer_km").alias("eyewall_km"), F.col("wall.has_eye").alias("has_eye"))

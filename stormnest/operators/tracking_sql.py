@@ -1,6 +1,6 @@
 """Reference SQL for the vorticity and the swirl of 10 m wind (DuckDB dialect, tables as views)."""
 
-from stormnest.operators.track_sql import TRACK_PAIRS_CTE
+from stormnest.operators.track_sql import CLEAN_TRACK, TRACK_PAIRS_CTE, TRACK_QUALITY
 
 VORTICITY = """
 SELECT c.ts, c.ix, c.iy, c.lon, c.lat,
@@ -35,3 +35,31 @@ SELECT track_id, ts, CAST(floor(distance / 25) AS INTEGER) AS ring, 25.0::DOUBLE
 FROM points WHERE distance < 300 AND (dx <> 0 OR dy <> 0)
 GROUP BY ALL
 """
+
+REFERENCE_RUN_CHECK = f"""
+WITH quality AS ({TRACK_QUALITY}),
+rings AS ({WIND_PROFILE}),
+cleaned AS ({CLEAN_TRACK}),
+valid AS (SELECT track_id, ts, pressure_hpa AS p FROM cleaned WHERE pressure_hpa IS NOT NULL AND NOT isnan(pressure_hpa)),
+peaks AS (SELECT DISTINCT ON (track_id) track_id, ts, p FROM valid ORDER BY track_id, p, ts),
+life AS (
+  SELECT k.track_id, k.ts AS peak_ts,
+         coalesce(max(v.p) FILTER (WHERE v.ts < k.ts) - k.p, 0) AS deepening,
+         coalesce(max(v.p) FILTER (WHERE v.ts > k.ts) - k.p, 0) AS filling
+  FROM peaks k JOIN valid v ON v.track_id = k.track_id GROUP BY k.track_id, k.ts, k.p
+),
+walls AS (SELECT DISTINCT ON (track_id) * FROM rings ORDER BY track_id, mean_wind DESC, ts, ring),
+eyes AS (
+  SELECT w.track_id, w.outer_km, count(r.ring) > 0 AS has_eye
+  FROM walls w LEFT JOIN rings r ON r.track_id = w.track_id AND r.ts = w.ts AND r.ring < w.ring AND r.mean_wind < w.mean_wind
+  GROUP BY w.track_id, w.outer_km
+)
+SELECT q.observed_track_id, q.candidate_track_id, q.mean_km, q.max_dp_hpa, q.passes AS track_ok,
+       (epoch_us(m.peak_ts) - epoch_us(o.peak_ts)) / 3.6e9 AS lag_hours,
+       o.deepening AS observed_deepening, m.deepening AS model_deepening,
+       o.filling AS observed_filling, m.filling AS model_filling, e.outer_km AS eyewall_km, e.has_eye
+FROM quality q
+LEFT JOIN life o ON o.track_id = q.observed_track_id
+LEFT JOIN life m ON m.track_id = q.candidate_track_id
+LEFT JOIN eyes e ON e.track_id = q.candidate_track_id
+"""

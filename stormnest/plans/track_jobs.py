@@ -52,3 +52,8 @@ def run_derive_storm_track(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_wind_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return tracking.wind_profile(t.wind_frames, t.track_fixes)
+
+
+def run_reference_run_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tracking.reference_run_check(t.wind_frames, t.track_fixes)

@@ -25,6 +25,14 @@ def test_wind_profile_matches_reference(spark, sf001, odd):
         assert_same(got, expected, ["track_id", "ts", "ring"], rel=1e-9, abs_=1e-9)
 
 
+def test_run_check_matches_reference(spark, sf001, odd):
+    for d in (sf001, odd):
+        t = Tables(spark, d)
+        got, expected = tracking.reference_run_check(t.wind_frames, t.track_fixes), run_sql(d, Q.REFERENCE_RUN_CHECK)
+        assert len(expected)
+        assert_same(got, expected, ["observed_track_id"], rel=1e-9, abs_=1e-9)
+
+
 def test_smoothing_keeps_a_constant(spark, sf001):
     frames = Tables(spark, sf001).wind_frames.select("ts", "ix", "iy", "lon", "lat", F.lit(2.5).alias("v"))
     out = tracking.gaussian_smooth(frames, value="v", sigma_km=150.0)
