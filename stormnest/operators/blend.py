@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormnest.functions.geo import xyz_from_radians
-from stormnest.functions.values import PARENT_MESH_ID, is_finite, is_valid
+from stormnest.functions.values import PARENT_MESH_ID, fill_lookup, is_finite, is_valid
 from stormnest.operators.calendar import parse_cases, segments
 from stormnest.operators.fields import current_values, with_metadata
 from stormnest.operators.mesh import interior_flag
@@ -216,3 +216,30 @@ def cell_variables(values: DataFrame, variable_attrs: DataFrame) -> DataFrame:
 
 __all__ = ["blend_policy", "mesh_overlap", "blend_weights", "blend_fields", "seed_warm_start",
            "remap_idw", "nest_keys", "idw", "PARENT_MESH_ID"]
+
+
+def reinit_jump(grid_values: DataFrame, mesh_cells: DataFrame, variable_attrs: DataFrame,
+                storm_cases: DataFrame, max_km: float = 0.5) -> DataFrame:
+    """How far each segment's new state is from the previous segment's final one, per variable and level.
+
+    Cells are compared where the nests share them: with the nearest earlier cell, at most ``max_km``
+    away. Variables on edges are left out, and so are fill values, declared or written as -999.
+    """
+    level = [*NEST, "ts", "variable", "level"]
+    on_edges = F.coalesce(F.array_contains("dims", "ncells_2"), F.lit(False))
+    attrs = small_lookup(fill_lookup(variable_attrs).filter(F.col("product_kind") == "model_state")
+                         .select("variable", "fill", on_edges.alias("on_edges")))
+
+    def state(run: str, cell: str, name: str, segment_shift: int) -> DataFrame:
+        rows = nest_state(grid_values, storm_cases, run, "start", segment_shift=segment_shift).join(attrs, on="variable", how="left")
+        sound = is_valid(F.col("value"), F.col("fill")) & (F.abs(F.col("value") + 999) > 0.01)
+        return rows.filter(~F.coalesce("on_edges", F.lit(False))).select(
+            *level, F.col("element_id").alias(cell), F.when(sound, F.col("value")).alias(name))
+
+    new, old = state(TRIAL_RUN, "cell_id", "new", 0), state(PRODUCTION_RUN, "src_cell_id", "old", 1)
+    shared = mesh_overlap(mesh_cells).filter(F.col("distance_km") <= max_km).select(*NEST, "cell_id", "src_cell_id")
+    met = (new.join(old.select(*level).distinct(), on=level, how="left_semi")
+           .join(shared, on=[*NEST, "cell_id"], how="left").join(old, on=[*level, "src_cell_id"], how="left"))
+    jump = F.col("new") - F.col("old")
+    return met.groupBy(*level).agg(
+        F.count(jump).alias("cells"), F.avg(jump).alias("bias"), F.sqrt(F.avg(jump * jump)).alias("rmse"), F.max(F.abs(jump)).alias("max_abs"))

@@ -233,3 +233,42 @@ SELECT case_id, segment, domain, count(*) AS cells,
 FROM overlap_cells o JOIN weights USING (case_id, segment, domain, cell_id)
 GROUP BY case_id, segment, domain
 """
+
+REINIT_JUMP = f"""
+WITH {CASES_CTE}, {NEST_CELLS_CTE},
+cur AS (
+  SELECT mesh_id, run, ts, variable, level, element_id, arg_max_null(value, written_at) AS value
+  FROM grid_values GROUP BY ALL
+),
+attrs AS (
+  SELECT DISTINCT variable, coalesce(fill_value, missing_value) AS fill, coalesce(list_contains(dims, 'ncells_2'), false) AS on_edges
+  FROM variable_attrs WHERE product_kind = 'model_state'
+),
+states AS (
+  SELECT c.*, CASE WHEN isfinite(value) AND NOT coalesce(abs(value - fill) <= 1e-8 + 1e-5 * abs(fill), false)
+                    AND abs(value + 999) > 0.01 THEN value END AS good
+  FROM cur c LEFT JOIN attrs a ON a.variable = c.variable WHERE NOT coalesce(on_edges, false)
+),
+nests AS (SELECT case_id, segment, start_ts, unnest([1, 2, 3]) AS domain FROM windows),
+new AS (
+  SELECT n.case_id, n.segment, n.domain, s.* FROM nests n
+  JOIN states s ON s.run = 'exp110' AND s.ts = n.start_ts AND s.mesh_id = printf('%s-seg%02d-dom%d', n.case_id, n.segment, n.domain)
+),
+old AS (
+  SELECT n.case_id, n.segment, n.domain, s.* FROM nests n
+  JOIN states s ON s.run = 'exp111' AND s.ts = n.start_ts AND s.mesh_id = printf('%s-seg%02d-dom%d', n.case_id, n.segment - 1, n.domain)
+),
+met AS (
+  SELECT n.case_id, n.segment, n.domain, n.ts, n.variable, n.level, n.good - o.good AS jump
+  FROM new n
+  JOIN (SELECT DISTINCT case_id, segment, domain, variable, level FROM old) k
+    ON k.case_id = n.case_id AND k.segment = n.segment AND k.domain = n.domain AND k.variable = n.variable AND k.level = n.level
+  LEFT JOIN overlap v ON v.case_id = n.case_id AND v.segment = n.segment AND v.domain = n.domain
+    AND v.cell_id = n.element_id AND v.distance_km <= 0.5
+  LEFT JOIN old o ON o.case_id = n.case_id AND o.segment = n.segment AND o.domain = n.domain
+    AND o.variable = n.variable AND o.level = n.level AND o.element_id = v.src_cell_id
+)
+SELECT case_id, segment, domain, ts, variable, level, count(jump) AS cells, avg(jump) AS bias,
+       sqrt(avg(jump * jump)) AS rmse, max(abs(jump)) AS max_abs
+FROM met GROUP BY ALL
+"""

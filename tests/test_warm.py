@@ -16,6 +16,8 @@ NEST_CELL = ["case_id", "segment", "domain", "cell_id"]
 CASES = [
     ("mesh_overlap", lambda t: blend.mesh_overlap(t.mesh_cells), B.MESH_OVERLAP, NEST_CELL),
     ("blend_weights", lambda t: blend.blend_weights(t.mesh_cells), B.BLEND_WEIGHTS, NEST_CELL),
+    ("reinit_jump", lambda t: blend.reinit_jump(t.grid_values, t.mesh_cells, t.variable_attrs, t.storm_cases), B.REINIT_JUMP,
+     ["case_id", "segment", "domain", "variable", "level"]),
     ("segment_overlap_share", lambda t: blend.segment_overlap_share(t.mesh_cells), B.SEGMENT_OVERLAP_SHARE,
      NEST_CELL[:3]),
     ("seed_warm_start", lambda t: blend.seed_warm_start(t.grid_values, t.storm_cases), B.SEED_WARM_START,
