@@ -11,6 +11,25 @@ from pyspark.sql import functions as F
 
 from stormnest.session import Stages
 
+#: Words that name a secret, in the four languages of most corpora.
+NAMES = (
+    r"(?i:pass(?:word|wort|phrase)|(?<![a-z])passe?(?![a-z])|pwd|secret|token|api[_-]?key|access[_-]?key|credential|kennwort"
+    r"|contraseña|(?<![a-z])clave|mot de passe)"
+)
+#: A name and the sign that gives it a value, up to where the value starts.
+ASSIGNED = NAMES + r"""(?:[_-][A-Za-z0-9_-]{1,16})?["'\]]{0,2}\s{0,2}(?::=|=>|[=:])\s{0,2}"""
+#: Candidates for secrets; the first form that fits counts.
+CANDIDATES = (
+    # Whatever a name is given as its value, within quotes or up to a sign that ends it.
+    rf"""(?<=[=:>]\s{{0,2}}["'`])(?<={ASSIGNED}["'`])[^\s"'`]++(?=["'`])""",
+    rf"""(?<=[=:>]\s{{0,2}}["'`]?)(?<={ASSIGNED}["'`]?)[^\s"'`=:>&,;<][^\s"'`&,;<>]*(?<![.:!?)\]}}])""",
+    # Parts joined by dots, such as signed web tokens, one of them at least 12 signs long with letters and digits.
+    r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z0-9_.-]*?(?<![A-Za-z0-9_-])(?=[0-9_-]*+[A-Za-z])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{12})"
+    r"[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)++(?!@[A-Za-z0-9])",
+    # Runs of at least 12 letters, digits and signs of encoded keys, with a digit. Those that go on are addresses.
+    r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+(?![.@][A-Za-z0-9])",
+)
+
 #: A match starts where a run of its characters starts or the last match ended, so that a run
 #: without a match is read once and not once from each of its characters.
 PATTERNS = {
@@ -18,18 +37,16 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # Candidates only: runs of at least 12 letters, digits and signs of encoded keys, with a digit.
-    "secret": r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+(?![.@])",
+    "secret": "|".join(CANDIDATES),
 }
 #: What a text must hold for the pattern to be worth trying.
-NEEDED = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", "secret": r"[0-9]"}
+NEEDED = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", "secret": r"[0-9=:]"}
 
-#: Words that name a secret, in the four languages of most corpora.
-NAMES = r"(?i)(?:pass(?:word|wort|e)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential|kennwort|contraseña|clave|mot de passe)"
+#: How the keys of well-known services and signed web tokens begin.
+KNOWN = r"^(AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_]|eyJ)"
 #: Characters before a candidate that the labelers may look at.
 CONTEXT = 40
 
-
 SPAN = "struct<start:int,end:int,found:string,before:string>"
 #: Labelers of candidates, in the order of their votes.
 LABELERS = ("shape", "gazetteer", "context")
@@ -78,20 +95,21 @@ def spans(text: Column, kind: str) -> Column:
 
 def votes(found: Column, before: Column) -> list[Column]:
     """What each of ``LABELERS`` says of a candidate: 1 for a secret, 0 for something else, -1 for nothing."""
-    mixed = found.rlike("[A-Za-z]") & found.rlike("[0-9].*[A-Za-z].*[0-9]")
-    shape = F.when(mixed & found.rlike("^[0-9a-f]{16,}$|^(?=.*[A-Z])(?=.*[a-z]).{20,}$"), 1).when(~mixed, 0).otherwise(-1)
-    known = found.rlike("^(AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_]|eyJ)") | before.rlike(NAMES)
+    mixed = found.rlike("[0-9].*[A-Za-z].*[0-9]")
+    named = before.rlike(ASSIGNED + """["'`]?$""")  # people choose passwords of any shape
+    shape = F.when(mixed & found.rlike("^[0-9a-f]{16,}$|^(?=.*[A-Z])(?=.*[a-z]).{20,}$"), 1).when(~mixed & ~named, 0).otherwise(-1)
+    known = found.rlike(KNOWN) | before.rlike(NAMES)
     context = F.when(before.rlike(r"""[=:]\s*["']?$"""), 1).when(before.rlike(r"[A-Za-z]\s$"), 0).otherwise(-1)
     return [shape, F.when(known, 1).otherwise(0), context]
 
 
 def features(found: Column, before: Column) -> list[Column]:
-    """What the span classifier sees of a candidate: its letters and the signs around it."""
+    """What the span classifier sees of a candidate: its letters and the votes for a secret."""
     length = F.length(found)
     share = lambda signs: F.length(F.regexp_replace(found, f"[^{signs}]", "")) / length
     return [
         F.least(length, F.lit(64)) / 64, share("0-9"), share("A-Z"), share("a-f0-9"),
-        before.rlike(r"""[=:]\s*["']?$""").cast("double"), before.rlike(NAMES).cast("double"), before.rlike(r"""["']$""").cast("double"),
+        *[F.greatest(vote, F.lit(0)).cast("double") for vote in votes(found, before)],
     ]
 
 
@@ -145,7 +163,8 @@ def personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     patterns: parts of an address are at most 255, card numbers have 13 to 19 digits with a right
     check digit, phone numbers 9 to 15 digits. Matches that fail are left out. A ``secret`` is a
     password, key or token by a classifier that is trained on the given texts themselves, without
-    marked examples. A null text has no spans.
+    marked examples. Its candidates are long runs with a digit, tokens of several parts, and whatever follows
+    a name such as ``password`` with ``=`` or ``:``. A null text has no spans.
 
     Each text is read once; all else works on the spans.
     """

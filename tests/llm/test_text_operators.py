@@ -203,6 +203,16 @@ def test_personal_data(spark):
     assert not any(found[i][k] for i in (2, 3) for k in pii.PATTERNS)
 
 
+def test_secrets_of_any_form(spark):
+    """Made-up secrets before a full stop, in several parts, short or without a digit; the last texts have none."""
+    token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.dozjgNryP4J3jVmNHl0w5N_XgL0n3I9PlFUP0THsR8U"
+    secrets = {"token = %s.": "a91bc37de9a04c1be77f", "token: %s. Then": token, "password: %s.": "hunter2", 'Passwort = "%s"': "letmein", "DB_PASSWORD=%s;": "Xy7!abQ"}
+    texts = [form % secret for form, secret in secrets.items()]
+    texts += ["to ann.smith-1234567890@x.example.org", "on node-cluster-12.example.org", "compass: north", "number 1234567890123456 of"] * 3
+    found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [[s.found for s in r.secret] for r in sorted(found, key=lambda r: r.doc_id)] == [[s] for s in secrets.values()] + [[]] * 12
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
