@@ -17,7 +17,6 @@ from stormnest.session import Stages
 
 #: Labelled documents that the lexicon and the classifier learn from; more add nothing to either.
 SAMPLE_ROWS = 40_000
-MAX_STEMS = 1000
 STEM_LENGTHS = range(4, 11)
 #: Words on each side of a term that tell a quotation from abuse.
 WINDOW = 6
@@ -87,12 +86,12 @@ def _stem_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def learn_stems(docs: DataFrame, max_stems: int = MAX_STEMS) -> dict[str, float]:
+def learn_stems(docs: DataFrame) -> dict[str, float]:
     """Log odds of the stems that tell toxic documents from others with certainty.
 
     A stem is kept if its log odds are over 1.5 and the root of its likelihood ratio statistic is
     over 4.3, which chance reaches about once in 100,000 stems. One that begins with another kept stem
-    must say more than that one.
+    must say more than that one. All that pass are kept; the size of ``docs`` bounds their number.
     """
     n_toxic, n_all = docs.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     a, b, rest_a = F.col("toxic"), F.col("other"), F.lit(n_toxic) - F.col("toxic")
@@ -102,12 +101,18 @@ def learn_stems(docs: DataFrame, max_stems: int = MAX_STEMS) -> dict[str, float]
     ratio = part(a, a + b, F.lit(n_toxic)) + part(b, a + b, F.lit(n_all - n_toxic)) + part(rest_a, rest_a + rest_b, F.lit(n_toxic)) + part(rest_b, rest_a + rest_b, F.lit(n_all - n_toxic))
     counted = _stem_counts(docs).where("toxic >= 3")
     best = counted.select("stem", odds.alias("odds"), F.sqrt(2 * ratio).alias("certainty")).where("odds > 1.5 and certainty > 4.3")
-    rows = best.orderBy(F.desc("certainty"), F.length("stem"), "stem").limit(max_stems).collect()
-    chosen: dict[str, float] = {}
-    for stem, weight, _ in sorted(rows, key=lambda r: (len(r.stem), r.stem)):
-        if all(weight > chosen[stem[:n]] + 0.3 for n in STEM_LENGTHS if stem[:n] in chosen):
-            chosen[stem] = weight
-    return chosen
+    return {r.stem: r.odds for r in _telling(Stages(docs.sparkSession).put(best.select("stem", "odds"))).orderBy(F.length("stem"), "stem").collect()}
+
+
+def _telling(stems: DataFrame) -> DataFrame:
+    """Those of ``stems`` whose log odds are more than 0.3 over those of every kept stem that they begin with."""
+    size = F.length("stem")
+    lengths = F.sequence(F.least(size, F.lit(STEM_LENGTHS[0])), size)
+    begins = stems.select("stem", "odds", F.explode(F.transform(lengths, lambda n: F.col("stem").substr(F.lit(1), n))).alias("begin"))
+    shorter = stems.select(F.col("stem").alias("begin"), F.col("odds").alias("said")).join(begins, "begin").where("begin != stem")
+    chains = shorter.groupBy("stem").agg(F.array_sort(F.collect_list(F.struct(F.length("begin").alias("n"), "said"))).alias("chain"))
+    most = F.aggregate("chain", F.lit(float("-inf")), lambda top, x: F.when(x["said"] > top + 0.3, x["said"]).otherwise(top))
+    return stems.join(chains, "stem", "left").where(F.col("chain").isNull() | (F.col("odds") > most + 0.3)).select("stem", "odds")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

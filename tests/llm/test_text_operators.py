@@ -6,6 +6,7 @@ All texts, names and secrets in here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter, defaultdict
@@ -203,6 +204,14 @@ def test_personal_data(spark):
     assert not any(found[i][k] for i in (2, 3) for k in pii.PATTERNS)
 
 
+def test_toxic_terms_are_all_kept(spark):
+    """Each made-up term gives one stem, however many there are; the longer one says more than its beginning."""
+    terms = ["".join(t) + "xx" for t in itertools.product("klmnopq", repeat=4)]
+    texts = [(" ".join(terms) + " weakstrong", 1)] * 30 + [("weak plain", 0)] * 20 + [("plain", 0)] * 40
+    learned = toxicity.learn_stems(spark.createDataFrame(texts, "text string, toxic int"))
+    assert set(learned) == {t[:4] for t in terms} | {"weak", "weaks"}
+
+
 def test_secrets_of_any_form(spark):
     """Made-up secrets before a full stop, in several parts, short or without a digit; the last texts have none."""
     token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.dozjgNryP4J3jVmNHl0w5N_XgL0n3I9PlFUP0THsR8U"
