@@ -1,4 +1,4 @@
-"""Fuzzy lookup of words in a lexicon of word stems."""
+"""Fuzzy lookup of words in a lexicon of word stems and short words."""
 
 from __future__ import annotations
 
@@ -17,14 +17,17 @@ class Match(NamedTuple):
 class FuzzyLexicon:
     """Finds the stem that a word begins with, allowing for one misspelled letter.
 
+    ``whole`` are words that must match exactly and as a whole, being too short for stems.
+
     The stems form a trie. A Levenshtein automaton for one edit is run over it: its states are sets
     of (trie node, edits so far), and the step from one state to the next on a letter is worked
     out when a word first asks for it and then kept. Most words reach the dead state after a few
     letters, so a lookup costs a few dictionary reads however many stems there are.
     """
 
-    def __init__(self, stems: list[str], max_edits: int = 1):
+    def __init__(self, stems: list[str], max_edits: int = 1, whole: list[str] = ()):
         self.max_edits = max_edits
+        self.whole = {word: Match(word, 0) for word in whole}
         self.children: list[dict[str, int]] = [{}]
         self.ends: list[str | None] = [None]
         for stem in stems:
@@ -94,8 +97,13 @@ class FuzzyLexicon:
         except KeyError:
             if len(self.cache) >= CACHE_WORDS:
                 self.cache.clear()
-            found = self.cache[word] = self._search(word.lstrip(LEADING))
+            found = self.cache[word] = self.whole.get(bare(word)) or self._search(word.lstrip(LEADING))
             return found
 
 
 LEADING = "\"'`([{<*_~.,;:!?¡¿«»„“”‘’-"
+
+
+def bare(word: str) -> str:
+    """``word`` without the signs around it."""
+    return word.strip(LEADING + ")]}>")

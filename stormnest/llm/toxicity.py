@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormnest.llm.lexicon import FuzzyLexicon
+from stormnest.llm.lexicon import FuzzyLexicon, bare
 from stormnest.llm.texts import map_texts
 from stormnest.session import Stages
 
 #: Labelled documents that the lexicon and the classifier learn from; more add nothing to either.
 SAMPLE_ROWS = 40_000
+#: Shorter words count as a whole, since too many others begin with them.
 STEM_LENGTHS = range(4, 11)
 #: Words on each side of a term that tell a quotation from abuse.
 WINDOW = 6
@@ -28,7 +29,7 @@ REPORTING = frozenset(
 
 
 class ToxicityModel(NamedTuple):
-    """``stems``: log odds by word stem. ``weights``: of the features, the constant first."""
+    """``stems``: log odds by word stem or short word. ``weights``: of the features, the constant first."""
 
     stems: dict[str, float]
     weights: np.ndarray
@@ -69,14 +70,18 @@ def features(text: str, lexicon: FuzzyLexicon, stems: dict[str, float]) -> list[
 
 
 def _stem_counts(docs: DataFrame) -> DataFrame:
-    """For each word stem, how many toxic and how many other documents have a word that begins with it."""
+    """For each word stem, how many toxic and how many other documents have a word that begins with it.
+
+    Words that are too short for a stem are counted as they are.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = {w.strip(".,;:!?\"'") for w in text.lower().split()}
+                words = set(map(bare, text.lower().split()))
                 held[toxic].update({w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n})
+                held[toxic].update({w for w in words if 0 < len(w) < STEM_LENGTHS[0]})
         stems = list(held[1])  # a stem of no toxic document is never chosen
         rows = [stems, [held[1][s] for s in stems], [held[0][s] for s in stems]]
         yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, (pa.string(), pa.int64(), pa.int64()))], names=["stem", "toxic", "other"])
@@ -170,7 +175,8 @@ def _lexicon(stems: dict[str, float]) -> FuzzyLexicon:
     key = tuple(stems)
     if key not in _lexicons:
         _lexicons.clear()
-        _lexicons[key] = FuzzyLexicon(list(stems))
+        short = [s for s in stems if len(s) < STEM_LENGTHS[0]]
+        _lexicons[key] = FuzzyLexicon([s for s in stems if len(s) >= STEM_LENGTHS[0]], whole=short)
     return _lexicons[key]
 
 

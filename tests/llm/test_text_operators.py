@@ -212,6 +212,18 @@ def test_toxic_terms_are_all_kept(spark):
     assert set(learned) == {t[:4] for t in terms} | {"weak", "weaks"}
 
 
+def test_short_toxic_words_match_as_a_whole(spark):
+    """The made-up words have two and three letters; longer words that begin like them say nothing."""
+    rng = random.Random(8)
+    texts = [(i, words(rng, 60) + (" (zug), xo." if i % 4 == 0 else " zuger xoxo") + " " + words(rng, 20)) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic"))
+    assert set(model.stems) == {"zug", "xo"}
+    asked = [(0, words(rng, 50) + " zuger xoxo zu"), (1, words(rng, 50) + " Zug! xo")]
+    score = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(asked, "doc_id bigint, text string"), model).collect()}
+    assert score[1] > 0.5 > 0.3 > score[0]
+
+
 def test_secrets_of_any_form(spark):
     """Made-up secrets before a full stop, in several parts, short or without a digit; the last texts have none."""
     token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.dozjgNryP4J3jVmNHl0w5N_XgL0n3I9PlFUP0THsR8U"
