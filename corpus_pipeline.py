@@ -13,10 +13,14 @@ from stormnest.session import Stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier, trained on all labelled ones, doesn't take for toxic."""
+    """Documents that a classifier, trained on all labelled ones, doesn't take for toxic.
+
+    Each row is judged by its own text, whatever its ``doc_id``.
+    """
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = toxicity.score(docs, model).where(F.col("score") >= TOXIC_FROM).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    names = [f"_{i}" for i in range(len(docs.columns))]  # so that none is called like the score
+    scored = toxicity.score(docs.toDF(*names), model, names[docs.columns.index("text")], tuple(names))
+    return scored.where(F.col("score") < TOXIC_FROM).select(names).toDF(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

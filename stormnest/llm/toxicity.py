@@ -180,8 +180,8 @@ def _lexicon(stems: dict[str, float]) -> FuzzyLexicon:
     return _lexicons[key]
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every document.
+def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``score`` (0 to 1, higher: likelier toxic) of every document.
 
     The whole text counts. Null and empty texts get the score of a text without any finding.
     """
@@ -192,4 +192,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         z = model.weights[0] + (x - model.means) / model.scales @ model.weights[1:]
         return [1 / (1 + np.exp(-np.clip(z, -30, 30)))]
 
-    return map_texts(docs, rate, "score double")
+    return map_texts(docs, rate, "score double", text_col, keep)

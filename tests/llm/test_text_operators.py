@@ -261,6 +261,20 @@ def test_columns_of_any_name(spark, docs, rows):
         assert plain == same, column
 
 
+def test_toxic_rows_go_whatever_their_id(spark, tmp_path):
+    """Made-up toxic texts without an id or with that of a clean one."""
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    texts = [(i, words(rng, 60) + (" zumpelig krottig" if i % 4 == 0 else ""), 0.5) for i in range(600)]
+    texts += [(None, "null zumpelig krottig " + words(rng, 50), 0.5), (1, "same zumpelig krottig " + words(rng, 50), 0.5), (None, "clean", 0.5)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, score double")
+    spark.range(2, 600).selectExpr("id as doc_id", "int(id % 4 = 0) as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert {tuple(r) for r in left.collect()} == {t for t in texts if "zumpelig" not in t[1]}
+
+
 def test_pipeline(spark, docs, tmp_path):
     import corpus_pipeline
 
