@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormnest.llm import exact, language, lengths, lines, mixture, pieces, pii, simhash, topk, toxicity
+from stormnest.llm import exact, language, lengths, lines, mixture, packing, pieces, pii, simhash, topk, toxicity
 
 
 #: From this score on, a document counts as toxic.
@@ -66,6 +66,13 @@ def run_piece_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelled.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), lossless.alias("lossless"))
 
 
+def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences, with a checksum of each piece's tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    pieces_of = packing.token_pieces(_table(spark, data_dir, "documents"), vocabulary)
+    return packing.pack(pieces_of.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
 def run_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main language of every document by a model of two thirds of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", _split(3, 1))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Texts go to Python in groups of about this many characters, so that memory in a
 #: task depends on the longest single text and not on how many rows a batch holds.
@@ -44,8 +45,8 @@ def map_texts(
     shuffled and only the named columns leave the JVM.
     """
     chosen = docs.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text"))
-    fields = [f.simpleString().replace(":", " ", 1) for f in chosen.schema.fields[:-1]]
-    types = [f.split(" ", 1) for f in (*fields, *(x.strip() for x in schema.split(",")))]
+    result = StructType(chosen.schema.fields[:-1] + StructType.fromDDL(schema).fields)
+    names = result.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,9 +54,9 @@ def map_texts(
             for part in grouped(texts):
                 made = function(texts[part])
                 kept = [batch.column(i).slice(part.start, part.stop - part.start) for i in range(batch.num_columns - 1)]
-                yield pa.RecordBatch.from_arrays([*kept, *map(_array, made)], names=[t[0] for t in types])
+                yield pa.RecordBatch.from_arrays([*kept, *map(_array, made)], names=names)
 
-    return chosen.mapInArrow(run, ", ".join(f"`{n}` {t}" for n, t in types))
+    return chosen.mapInArrow(run, result)
 
 
 def _array(values) -> pa.Array:
