@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +21,9 @@ from stormnest.session import Stages
 MAX_TOKENS = 2048
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: So many different words are remembered with their tokens, per Python process.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 20
+#: Words that the tokenizer gets at a time.
+LINE_WORDS = 64
 #: Pieces are packed in lots of about so many tokens and pieces. One task packs a lot, and each leaves at most a few sequences open.
 LOT_TOKENS = 8_000_000
 LOT_PIECES = 50_000
@@ -59,26 +62,43 @@ class WordTokens(dict):
         self.clear()
         self.added, self.tokens, self.ends = [], np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
-        self.added.append(word.decode("utf-8", "replace"))
+        self.added.append(word)
         return number
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of some words, one after the other, and where those of each word end.
+
+        Words go to the tokenizer in lines, with a zero character after each, whose token nothing else has. Words that
+        hold this character themselves give too many of these tokens; then each word is encoded by itself.
+        """
+        lines = [" \0 ".join([*words[i : i + LINE_WORDS], ""]) for i in range(0, len(words), LINE_WORDS)]
+        encode = lambda parts: [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encode(lines)), "<u4")
+        marks = np.flatnonzero(ids == encode(["\0"])[0][0])
+        if len(marks) == len(words):
+            return np.delete(ids, marks), marks - np.arange(len(marks))
+        single = encode(words)
+        return np.fromiter(chain.from_iterable(single), "<u4"), np.cumsum([len(ids) for ids in single])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self) > KNOWN_WORDS:
             self.forget()
-        words = [text.encode("utf-8", "replace").split() for text in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        ends_of_texts = words.offsets.to_numpy()
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))
+        numbers = distinct[coded.indices.to_numpy()]
         if self.added:
-            made = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(self.added, add_special_tokens=False)]
-            self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(made), "<u4")])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in made])])
+            tokens, ends = self._encode_words(self.added)
+            self.tokens, self.ends = np.concatenate([self.tokens, tokens]), np.concatenate([self.ends, self.ends[-1] + ends])
             self.added = []
         begins, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.tokens[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.cumsum(counts)[:-1]]) if texts else []
+        return np.split(ids, ends[ends_of_texts[1:-1]])
 
 
 @cache
