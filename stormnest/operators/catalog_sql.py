@@ -386,3 +386,33 @@ SELECT case_id, CAST(segment AS INTEGER) AS segment, CAST(domain AS INTEGER) AS
 FROM matched WHERE path IS NOT NULL
 GROUP BY case_id, segment, domain, kind, run, ts
 """
+
+# Walks from every faulty product along what is made from it; the longest way there is its stage.
+REBUILD_PLAN = f"""
+WITH RECURSIVE names AS ({PRODUCT_NAMES}),
+products AS (
+  SELECT n.case_id, n.segment, n.domain, n.kind, n.ts, n.path, f.modified_at,
+    CASE WHEN f.path IS NULL THEN 'missing'
+         WHEN coalesce(f.size_bytes, 0) > 0 AND coalesce(f.head_hex, '') IN ('89484446', '43444601', '43444602') THEN 'valid'
+         ELSE 'unreadable' END AS status
+  FROM names n LEFT JOIN product_files f ON f.path = n.path),
+needs AS (
+  SELECT p.path, s.path AS source, s.modified_at > p.modified_at AS newer
+  FROM products p JOIN products s ON s.case_id = p.case_id AND (
+    (s.segment = p.segment AND (
+      (p.kind = 'mask' AND s.kind = 'grid' AND s.domain = p.domain - 1)
+      OR (p.kind = 'grid' AND s.kind = 'mask' AND s.domain = p.domain)
+      OR (p.kind IN ('surface', 'ic', 'boundary_grid', 'warm') AND s.kind = 'grid' AND s.domain = p.domain)
+      OR (p.kind = 'bc' AND s.kind = 'boundary_grid')))
+    OR (p.kind = 'warm' AND s.kind = 'grid' AND s.domain = p.domain AND s.segment = p.segment - 1))),
+faults AS (
+  SELECT path, CASE WHEN status <> 'valid' THEN status ELSE 'stale' END AS reason FROM products
+  WHERE status <> 'valid' OR path IN (SELECT path FROM needs WHERE newer)),
+walk AS (
+  SELECT path, 1 AS stage FROM faults
+  UNION
+  SELECT n.path, w.stage + 1 FROM walk w JOIN needs n ON n.source = w.path)
+SELECT p.case_id, p.segment, p.domain, p.kind, p.ts, p.path, coalesce(any_value(f.reason), 'upstream') AS reason, max(w.stage)::INT AS stage
+FROM walk w JOIN products p ON p.path = w.path LEFT JOIN faults f ON f.path = w.path
+GROUP BY ALL
+"""
