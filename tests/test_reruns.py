@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stormnest.operators import corridor, remap, winds
+from stormnest.plans import nest_jobs, output_jobs
 from stormnest.plans.nest_jobs import write_masks
 from stormnest.plans.remap_jobs import store_initial
-from stormnest.sources.products import read_product
+from stormnest.sources.products import read_product, write_product
 from stormnest.sources.tables import Tables
 
 
@@ -60,3 +61,48 @@ def test_conservation_with_and_without_gaps(spark):
         (2, "t"): (4.0, 1.0, 6.0, 8.0, False),
         (2, "q"): (4.0, 4.0, None, None, False),
     }
+
+
+def test_rerun_replaces_all_that_its_cases_had(spark):
+    """Case a gets fewer rows, then none; case b keeps its own; a null key and a first run without rows work too."""
+    make = lambda rows: spark.createDataFrame(rows, "case_id string, segment int, x double")
+    stored = lambda: sorted((str(r.case_id), r.segment, r.x) for r in read_product(spark, "rerun-owned").collect())
+    cases = lambda *names: spark.createDataFrame([(n,) for n in names], "case_id string")
+    key = ["case_id", "segment"]
+    write_product(make([]), "rerun-owned", key, covers=cases("a"))
+    assert stored() == []
+    first = write_product(make([("a", 0, 1.0), ("a", 1, 2.0), ("b", 0, 3.0), (None, 0, 4.0)]), "rerun-owned", key, covers=cases("a", "b"))
+    assert first.columns == ["case_id", "segment", "x"] and len(stored()) == first.count() == 4
+    write_product(make([("a", 1, 5.0)]), "rerun-owned", key, covers=cases("a"))
+    assert stored() == [("None", 0, 4.0), ("a", 1, 5.0), ("b", 0, 3.0)]
+    write_product(make([]), "rerun-owned", key, covers=cases("a"))
+    assert stored() == [("None", 0, 4.0), ("b", 0, 3.0)]
+
+
+def test_mended_rows_leave_the_quarantine(spark, tmp_path, sf001):
+    """One snapshot of the driving run, first with a level that its variable can't have, then with the right one."""
+    t = Tables(spark, sf001)
+    for name in ("variable_attrs", "mesh_cells", "mesh_edges"):
+        getattr(t, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    row = t.grid_values.where("variable = 'temp' and level = 1").limit(1)
+    for level, bad in ((-1, 1), (1, 0)):
+        row.withColumn("level", F.lit(level)).write.mode("overwrite").parquet(f"{tmp_path}/grid_values.parquet")
+        assert output_jobs.run_ingest_grid_values(spark, str(tmp_path)).count() == 1 - bad
+        key = ["mesh_id", "run", "ts"]
+        same = lambda product: read_product(spark, product).join(row.select(key), key, "left_semi").count()
+        assert (same("ingest/quarantine"), same("ingest/values")) == (bad, 1 - bad)
+
+
+def test_faulty_cases_lose_their_masks(spark, tmp_path, sf001):
+    t = Tables(spark, sf001)
+    for name in ("track_fixes", "mesh_cells"):
+        getattr(t, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    cases = t.storm_cases.orderBy("case_id").limit(2).cache()
+    first, second = [r.case_id for r in cases.collect()]
+    for hours, left in ((F.col("segment_reinit_hours"), {first, second}), (F.lit(-1.0), {second})):
+        faulty = F.when(F.col("case_id") == first, hours).otherwise(F.col("segment_reinit_hours"))
+        cases.withColumn("segment_reinit_hours", faulty).write.mode("overwrite").parquet(f"{tmp_path}/storm_cases.parquet")
+        returned = nest_jobs.run_write_segment_masks(spark, str(tmp_path))
+        stored = read_product(spark, "masks").where(F.col("case_id").isin(first, second))
+        for masks in (returned, stored):
+            assert {r.case_id for r in masks.select("case_id").distinct().collect()} == left
