@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +15,8 @@ from stormnest.llm.texts import map_texts
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-MAX_LANGUAGES = 4
 EM_STEPS = 8
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 class LanguageModel(NamedTuple):
@@ -82,7 +81,7 @@ def _word_scores(text: str, model: LanguageModel) -> np.ndarray:
     return np.add.reduceat(model.logs[found], words[words < len(found)], axis=0)
 
 
-def proportions(texts: list[str], model: LanguageModel, max_languages: int = MAX_LANGUAGES, steps: int = EM_STEPS) -> np.ndarray:
+def proportions(texts: list[str], model: LanguageModel, steps: int = EM_STEPS) -> np.ndarray:
     """Share of each language (columns) in every text (rows); the texts must have a letter.
 
     A word's likelihood in a language comes from its n-grams. The shares are estimated for the
@@ -98,16 +97,19 @@ def proportions(texts: list[str], model: LanguageModel, max_languages: int = MAX
     every, _ = _mixtures(likelihood, begins, np.full((k, len(texts)), 1 / k, np.float32), steps)
     rank = np.argsort(np.argsort(-every, axis=0, kind="stable"), axis=0)
     best, chosen = np.full(len(texts), -np.inf), every
-    for size in range(1, min(k, max_languages) + 1):
+    for size in range(1, k + 1):
+        penalty = 0.5 * np.log(words + 1) * (size - 1)
+        if (best >= -penalty).all():  # not even a perfect fit would win
+            break
         start = np.where(rank < size, every + np.float32(1e-3), np.float32(0))
         shares, reached = _mixtures(likelihood, begins, start / start.sum(0), steps if size > 1 else 0)
-        reached = reached - 0.5 * np.log(words + 1) * (size - 1)
+        reached = reached - penalty
         chosen = np.where(reached > best, shares, chosen)
         best = np.maximum(reached, best)
     return chosen.T
 
 
-def identify(docs: DataFrame, model: LanguageModel, max_languages: int = MAX_LANGUAGES) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Main language of every text, and all languages it mixes.
 
     Returns ``doc_id``, ``lang_pred`` (the language with the largest share), ``score`` (that share) and
@@ -119,7 +121,7 @@ def identify(docs: DataFrame, model: LanguageModel, max_languages: int = MAX_LAN
         readable = [i for i, t in enumerate(texts) if model.languages and LETTER.search(t)]
         predicted, score, languages = [UNKNOWN] * len(texts), [0.0] * len(texts), [[] for _ in texts]
         if readable:
-            for i, shares in zip(readable, proportions([texts[i] for i in readable], model, max_languages)):
+            for i, shares in zip(readable, proportions([texts[i] for i in readable], model)):
                 order = [k for k in np.argsort(-shares, kind="stable") if shares[k] > 0]
                 predicted[i], score[i] = model.languages[order[0]], min(1.0, float(shares[order[0]]))
                 languages[i] = [model.languages[k] for k in order]

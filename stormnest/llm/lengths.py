@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import tiktoken
@@ -16,6 +17,8 @@ from stormnest.session import Stages
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How this vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of white space are encoded by themselves; the split pattern fails on very long ones.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Histogram rows that one task sums up in order.
 RUN = 4096
 
@@ -28,12 +31,22 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def count_tokens(text: str, vocabulary: tiktoken.Encoding) -> int:
+    """How many tokens a text has. All but the last character of a run of white space are one unit for the vocabulary."""
+    total = begin = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(vocabulary.encode_ordinary(text[begin : run.start()])) + len(vocabulary._encode_single_piece(text[run.start() : end]))
+        begin = end
+    return total + len(vocabulary.encode_ordinary(text[begin:]))
+
+
 def token_counts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every document; null and empty texts have none."""
 
     def count(texts: list[str]) -> list:
-        encode = encoding(ranks_path).encode_ordinary
-        return [[len(encode(t)) for t in texts]]
+        vocabulary = encoding(ranks_path)
+        return [[count_tokens(t, vocabulary) for t in texts]]
 
     return map_texts(docs, count, "n_tokens bigint")
 

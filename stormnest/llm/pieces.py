@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from stormnest.llm.texts import grouped, packed
 
 SEED = 11
-#: Characters that share one lattice; a longer run without spaces is cut there.
-MAX_UNIT = 256
+#: A run without spaces that is longer than this is cut into several lattices, but only where no piece can span the place.
+LONG_UNIT = 256
 GROUP_CHARS = 2_000_000
 #: Stand-ins for the 256 bytes, in a private area. A text's own characters from there are unknown
 #: to the vocabulary, so they become bytes themselves and can't be mistaken.
 BYTE_CHAR = 0x10FF00
-UNITS = re.compile(f" *[^ ]{{1,{MAX_UNIT}}}| {{1,{MAX_UNIT}}}")
+UNITS = re.compile(" *[^ ]+| +")
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,6 +40,7 @@ class Vocabulary:
         self.surface = [b""] * len(model)
         by_length: dict[int, list[tuple[int, int, float]]] = {}
         known = np.zeros(0x110000, bool)
+        joined = [np.zeros(0, np.uint64)]
         places = len(model)
         for i in range(places):
             if model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
@@ -54,10 +55,12 @@ class Vocabulary:
                     raise ValueError("a piece of this vocabulary goes on over a space")
             if len(text) == 1:
                 known[ord(text)] = True
+            joined.append(_neighbours(text))
             weight = -sharpness * float(np.log((i + 1) * np.log(places)))
             by_length.setdefault(len(text), []).append((int(_hashes(_codes(text))[-1]), i, weight))
         known[BYTE_CHAR : BYTE_CHAR + 256] = False
         self.known = known
+        self.joined = np.unique(np.concatenate(joined))
         self.longest = max(by_length)
         self.id_type = np.uint16 if places < 1 << 16 else np.int32
         self.tables = {}
@@ -99,6 +102,27 @@ def _hashes(codes: np.ndarray) -> np.ndarray:
     return made
 
 
+def _neighbours(text: str) -> np.ndarray:
+    """Each pair of adjacent characters as one number."""
+    codes = _codes(text).astype(np.uint64)
+    return codes[:-1] << np.uint64(21) | codes[1:]
+
+
+def units(text: str, voc: Vocabulary) -> Iterator[str]:
+    """Parts of a text that no piece goes beyond: words with the spaces before them, and parts of long ones.
+
+    Two characters that are adjacent in no piece can be cut apart. A long run without such a place stays whole.
+    """
+    for unit in UNITS.findall(text):
+        begin = 0
+        if len(unit) > LONG_UNIT:
+            free = np.flatnonzero(~np.isin(_neighbours(unit), voc.joined)) + 1
+            while (at := np.searchsorted(free, begin + LONG_UNIT)) < len(free):
+                yield unit[begin : free[at]]
+                begin = int(free[at])
+        yield unit[begin:]
+
+
 def _spelled(unit: str, known: np.ndarray) -> str:
     """``unit`` with characters that no piece covers as the stand-ins of their bytes."""
     return "".join(c if known[ord(c)] else "".join(chr(BYTE_CHAR + b) for b in c.encode()) for c in unit)
@@ -184,9 +208,9 @@ def sample_pieces(texts: list[str], keys: np.ndarray, voc: Vocabulary) -> tuple[
     index: dict[str, int] = defaultdict(itertools.count().__next__)
     which, sizes = [], []
     for text in texts:
-        units = UNITS.findall(" " + text) if text else []
-        which.extend(map(index.__getitem__, units))
-        sizes.append(len(units))
+        before = len(which)
+        which.extend(map(index.__getitem__, units(" " + text, voc) if text else ()))
+        sizes.append(len(which) - before)
     ends = np.cumsum(sizes)
     number = np.arange(len(which)) - np.repeat(ends - sizes, sizes)
     seeds = np.repeat(keys.astype(np.int64).view(np.uint64), sizes) + number.astype(np.uint64) * np.uint64(0x10001)

@@ -47,6 +47,9 @@ KNOWN = r"^(AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_]|eyJ)"
 #: Characters before a candidate that the labelers may look at.
 CONTEXT = 40
 
+#: Matches whose places are added up at a time.
+BLOCK = 128
+
 SPAN = "struct<start:int,end:int,found:string,before:string>"
 #: Labelers of candidates, in the order of their votes.
 LABELERS = ("shape", "gazetteer", "context")
@@ -74,7 +77,7 @@ def spans(text: Column, kind: str) -> Column:
     the text ``found`` and up to ``CONTEXT`` characters ``before`` it.
 
     The texts between the matches give the places: a match starts after all gaps and matches
-    before it.
+    before it. They are added up block by block, so the time grows with the number of matches.
     """
     pattern = PATTERNS[kind]
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -88,8 +91,17 @@ def spans(text: Column, kind: str) -> Column:
         keep = pair["found"].isNotNull() & _valid(kind, pair["found"])
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["all"], F.array(span))).otherwise(state["all"]).alias("all"))
 
+    def place_all(pairs: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int"))
+        block = lambda i: F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK))
+        size = lambda pair: F.length(pair["gap"]) + F.coalesce(F.length(pair["found"]), F.lit(0))
+        add = lambda begins, i: F.concat(begins, F.array(F.element_at(begins, -1) + F.aggregate(block(i), F.lit(0), lambda n, pair: n + size(pair))))
+        begins = F.aggregate(blocks, F.array(F.lit(0)), add)
+        spans_of = lambda begin, i: F.aggregate(block(i), F.struct(begin.alias("at"), none.alias("all")), place, lambda state: state["all"])
+        return F.flatten(F.transform(F.slice(begins, F.lit(1), F.size(blocks)), spans_of))
+
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("found"))
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("all")), place, lambda state: state["all"])
+    placed = F.transform(F.array(pairs), place_all)[0]  # binds the pairs, which are then made only once
     return F.when(text.rlike(NEEDED[kind]), placed).otherwise(none)
 
 

@@ -136,7 +136,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the document of the smallest ``doc_id`` of each near-duplicate group; null ids stay."""
-    groups = near_duplicate_groups(docs.where(F.col("doc_id").isNotNull()), words, max_bits)
-    extra = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, that with the smallest ``doc_id``; rows without one come last.
+
+    Every row counts by itself, so those that share a ``doc_id`` but not a text stay, and of rows that repeat
+    both, one does. The rows are stored first, which gives each a number that doesn't change.
+    """
+    stages = Stages(docs.sparkSession)
+    rows = stages.put(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    texts = rows.select("number", F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"))
+    marked = stages.put(map_texts(texts, lambda t: [[fingerprint(x, words) for x in t]], "bits bigint", keep=("number", "doc_id")))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    first = marked.groupBy("bits").agg(F.min(order).alias("first"))
+    linked = linked_fingerprints(first.select("bits"), stages, max_bits)
+    rooted = first.join(linked, F.col("bits") == F.col("node"), "left").select("first", F.coalesce("root", "bits").alias("root"))
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

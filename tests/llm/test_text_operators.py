@@ -282,3 +282,56 @@ def test_pipeline(spark, docs, tmp_path):
     docs.selectExpr("doc_id", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
     made = corpus_pipeline.run(spark, str(tmp_path))
     assert made.columns == [*docs.columns, "pieces"] and made.count()
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    """Rows that share an id but no text stay; of rows that repeat both, one does."""
+    rng = random.Random(10)
+    a, b, c, d = (words(rng, 80) for _ in range(4))
+    rows = [(1, a), (5, a), (5, b), (7, c), (7, c), (7, c), (None, d), (None, d), (None, b), (9, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, i or 0) for i, t in rows], "doc_id bigint, text string, row int").repartition(4)
+    left = simhash.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    found = sorted(((r.doc_id, r.text or "") for r in left.collect()), key=str)
+    assert found == sorted([(1, a), (5, b), (7, c), (None, d), (9, "")], key=str)
+
+
+def test_token_counts_with_long_white_space(spark):
+    """The plain encoder counts the short forms; millions of spaces would end it."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], lengths.RANKS_FILE)
+    plain = lengths.encoding(path)
+    texts = [form % (sign * 12_000) for sign in (" ", "\n", "\t ") for form in ("%sa", "a%s", "a%sb", "%s", "x\n%s\nend.")] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate([*texts, " " * 3_000_000 + "a"])), "doc_id bigint, text string")
+    found = {r.doc_id: r.n_tokens for r in lengths.token_counts(docs, path).collect()}
+    assert [found[i] for i in range(len(texts))] == [len(plain.encode_ordinary(t or "")) for t in texts]
+    assert found[len(texts)] == 3_000_000
+
+
+def test_many_addresses_in_one_text(spark):
+    """Made-up addresses, of which every third has a part over 255."""
+    parts = [f"10.{i // 250 % 250}.{i % 250}.{300 if i % 3 == 0 else 7}" for i in range(200_000)]
+    text = " ".join(parts)
+    ends = list(itertools.accumulate(len(p) + 1 for p in parts))
+    row = pii.personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).selectExpr("transform(ip, s -> s.start) as starts").first()
+    assert row.starts == [end - len(p) - 1 for i, (p, end) in enumerate(zip(parts, ends)) if i % 3]
+
+
+def test_texts_in_many_languages_and_without_letters(spark):
+    rng = random.Random(11)
+    alphabets = {name: "".join(map(chr, range(first, first + 10))) for name, first in (("a", 97), ("b", 107), ("c", 0x3B1), ("d", 0x430), ("e", 0x561), ("f", 0x10D0))}
+    say = lambda name, n: words(rng, n).translate(str.maketrans("abcdefghij", alphabets[name]))
+    known = spark.createDataFrame([(i, say(name, 60), name) for i, name in enumerate([*alphabets] * 20)], "doc_id bigint, text string, lang string")
+    asked = [(0, " ".join(say(name, 40) for name in "abcde")), (1, "1² ½ ① Ⅷ"), (2, say("f", 30))]
+    found = {r.doc_id: r for r in language.identify(spark.createDataFrame(asked, "doc_id bigint, text string"), language.train(known)).collect()}
+    assert sorted(found[0].languages) == [*"abcde"] and found[1].lang_pred == "und" and found[2].languages == ["f"]
+
+
+def test_long_words_are_cut_only_where_no_piece_goes_on():
+    voc = pieces.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    spans = lambda text: [p for p in ((a + b).encode() for a, b in zip(text, text[1:])) if any(p in s for s in voc.surface)]
+    assert list(pieces.units(" " + "then" * 300, voc)) == [" " + "then" * 300]
+    mixed = " " + "then\U0010ff41日" * 300
+    cut = list(pieces.units(mixed, voc))
+    assert "".join(cut) == mixed and len(cut) > 3 and not any(spans(a[-1] + b[0]) for a, b in zip(cut, cut[1:]))
+    drawn, _ = pieces.sample_pieces(["then" * 300], np.array([3]), voc)
+    assert pieces.decode_pieces(drawn, voc.surface) == "then" * 300
