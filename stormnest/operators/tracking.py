@@ -255,6 +255,6 @@ def reference_run_check(wind_frames: DataFrame, track_fixes: DataFrame) -> DataF
     return out.select(
         "observed_track_id", "candidate_track_id", "mean_km", "max_dp_hpa", F.col("passes").alias("track_ok"),
         hours_between(F.col("_candidate_peak"), F.col("_observed_peak")).alias("lag_hours"),
-        F.col("_observed_deepening").alias("observed_deepening"), F.col("_candidate_deepening").alias("model_deepening"),
-        F.col("_observed_filling").alias("observed_filling"), F.col("_candidate_filling").alias("model_filling"),
+        F.col("_observed_deepening").alias("observed_deepening"), F.col("_observed_filling").alias("observed_filling"),
+        F.col("_candidate_deepening").alias("model_deepening"), F.col("_candidate_filling").alias("model_filling"),
         F.col("wall.outer_km").alias("eyewall_km"), F.col("wall.has_eye").alias("has_eye"))
