@@ -12,11 +12,11 @@ from stormnest.operators.corridor import KEY, nest_mesh_id
 from stormnest.operators.fields import attach_static
 from stormnest.plans.nest_jobs import write_masks
 from stormnest.plans.remap_jobs import (
-    boundary_weights,
     boundary_zone_cells,
     initial_states,
     remap_boundary,
     store_initial,
+    with_windows,
 )
 from stormnest.session import cut_lineage
 from stormnest.sources.products import write_product
@@ -57,10 +57,12 @@ def run_preprocess_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = cut_lineage(merged.select("*", *nest_keys(F.col("mesh_id"))))
     write_product(merged, "chain/surface", KEY)
 
-    ic, matches = initial_states(cases, t.product_files, t.grid_values, meshes, attrs)
+    # The nests come from splitting parent cells, so no overlap has to be computed.
+    weights = nests.ancestor_weights(meshes, PARENT_MESH_ID)
+    ic, matches = initial_states(cases, t.product_files, t.grid_values, meshes, attrs, weights)
     ic = store_initial(ic, matches, "chain/initial")
 
-    keyed = cut_lineage(boundary_weights(meshes, cases, boundary_zone_cells(meshes)))
+    keyed = cut_lineage(with_windows(nests.ancestor_weights(boundary_zone_cells(meshes), PARENT_MESH_ID), cases))
     driving = t.grid_values.filter(F.col("mesh_id") == PARENT_MESH_ID)
     bc = cut_lineage(remap_boundary(attach_static(driving), keyed, attrs, times=driving))
     write_product(bc, "chain/boundary", ["case_id", "segment", "ts"])
