@@ -207,6 +207,53 @@ def remap_idw(grid_values: DataFrame, mesh_cells: DataFrame, variable_attrs: Dat
     return idw(j, NEST + ["variable", "level", "cell_id"])
 
 
+def warm_start_inputs(grid_values: DataFrame, mesh_cells: DataFrame, variable_attrs: DataFrame,
+                      storm_cases: DataFrame, nests: DataFrame) -> DataFrame:
+    """Every background value of ``nests`` (case, segment, domain) with what a warm start does with it.
+
+    ``value`` is the trial run's, ``prev`` the previous segment's remapped to the same cell, ``w`` the
+    background's weight and ``action`` the variable's policy; variables to drop are left out.
+    """
+    previous = remap_idw(grid_values, mesh_cells, variable_attrs, storm_cases).withColumnsRenamed(
+        {"value": "prev", "cell_id": "element_id"})
+    weights = blend_weights(mesh_cells).select(*NEST, F.col("cell_id").alias("element_id"), F.col("w").cast("double").alias("w"))
+    meta = variable_attrs.filter(F.col("product_kind") == "model_state").select(
+        "variable", F.transform("dims", lambda d: F.when(d == "cell", F.lit("ncells")).otherwise(d)).alias("dims"))
+    bg = nest_state(grid_values, storm_cases, TRIAL_RUN, "start").join(nests, on=NEST, how="left_semi")
+    bg = bg.join(small_lookup(meta), on="variable", how="left").withColumn(
+        "action", policy_action(F.col("variable"), F.col("dims"))).filter(F.col("action") != "drop")
+    return bg.join(weights, on=NEST + ["element_id"], how="left").join(
+        previous, on=NEST + ["variable", "level", "element_id"], how="left")
+
+
+def warm_start_gaps(inputs: DataFrame, mesh_cells: DataFrame, variable_attrs: DataFrame) -> DataFrame:
+    """How many cells of each blended field get no sound value, and which input could fill them.
+
+    A cell is ``bad`` if its blend is NULL, or if a fill value in the background has any weight in it.
+    Bad cells are split by the input that is usable there: ``from_background``, else ``from_previous``,
+    else ``lost``. Fields without bad cells keep their row. ``inputs`` is from ``warm_start_inputs``.
+    """
+    fills = fill_lookup(variable_attrs).filter(F.col("product_kind") == "model_state").select("variable", "fill")
+    cells = mesh_cells.select("mesh_id", F.col("cell_id").alias("element_id"))
+    blended = inputs.filter(F.col("action") == "blend").join(cells, on=["mesh_id", "element_id"], how="left_semi") \
+        .join(small_lookup(fills), on="variable", how="left")
+
+    def sound(value: str) -> Column:
+        v = F.col(value)
+        return is_valid(v, F.col("fill")) & (F.abs(v + 999) > 0.01)
+
+    spoilt = ~F.col("background_ok") & F.coalesce(F.col("w") > 0, F.lit(False))
+    judged = blended.select(
+        *NEST, "variable", "level", "w", F.coalesce(sound("value"), F.lit(False)).alias("background_ok"),
+        F.coalesce(sound("prev"), F.lit(False)).alias("previous_ok"),
+        blend_values(F.col("value"), F.col("prev"), F.col("w")).isNull().alias("empty"),
+    ).withColumn("is_bad", F.col("empty") | spoilt)
+    bad, bg, prev = F.col("is_bad"), F.col("background_ok"), F.col("previous_ok")
+    return judged.groupBy(*NEST, "variable", "level").agg(
+        F.count(F.lit(1)).alias("cells"), F.count_if(bad).alias("bad"), F.count_if(bad & bg).alias("from_background"),
+        F.count_if(bad & ~bg & prev).alias("from_previous"), F.count_if(bad & ~bg & ~prev).alias("lost"))
+
+
 def cell_variables(values: DataFrame, variable_attrs: DataFrame) -> DataFrame:
     """Values of variables that live on cells (anything not on the edge dimension)."""
     edge_vars = small_lookup(variable_attrs.filter(F.array_contains("dims", "ncells_2"))

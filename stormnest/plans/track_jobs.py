@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormnest.operators import tracking
+from stormnest.operators import storm, tracking
 from stormnest.operators.track import clean_track
 from stormnest.session import cut_lineage
 from stormnest.sources.products import write_product
@@ -57,3 +57,9 @@ def run_wind_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reference_run_check(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return tracking.reference_run_check(t.wind_frames, t.track_fixes)
+
+
+def run_follow_storm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the simulated storm is in every stored state, how strong, and how far off the planned track."""
+    t = Tables(spark, data_dir)
+    return storm.follow_storm(t.grid_values, t.mesh_cells, t.storm_cases, t.track_fixes, t.variable_attrs)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlref import assert_same, run_sql
 from stormnest.operators import blend, winds
 from stormnest.operators import blend_sql as B
+from stormnest.plans.warm_jobs import run_warm_start, run_warm_start_gaps
 from stormnest.sources.tables import SCHEMAS, Tables
 
 NEST_CELL = ["case_id", "segment", "domain", "cell_id"]
@@ -54,3 +56,34 @@ def test_blend_weight_ramp(spark):
     assert sorted(got) == list(range(10))
     for i, w in enumerate(want):
         assert got[i] == pytest.approx(w, abs=1e-6), (i, got[i], w)
+
+
+def test_gaps_name_the_input_that_is_left(spark, sf001):
+    """Blend inputs made up for the test: one cell for each way to be sound or bad."""
+    t = Tables(spark, sf001)
+    mesh = t.mesh_cells.where("mesh_id like '%-dom1'").orderBy("mesh_id", "cell_id").select("mesh_id", "cell_id").take(8)
+    nan = float("nan")
+    cases = [  # background, previous, weight
+        (280.0, 281.0, 0.5), (280.0, None, 1.0), (None, 281.0, 0.0), (-999.0, 281.0, 0.5), (-999.0, 281.0, 0.0),
+        (nan, None, 0.5), (-999.0, -999.0, 1.0), (280.0, 281.0, None)]
+    rows = [(c.mesh_id, c.cell_id, *case) for c, case in zip(mesh, cases)] + [(mesh[0].mesh_id, -5, None, None, None)]
+    inputs = spark.createDataFrame(rows, "mesh_id string, element_id long, value double, prev double, w double").selectExpr(
+        "'c' AS case_id", "2 AS segment", "1 AS domain", "*", "'temp' AS variable", "3 AS level", "'blend' AS action")
+    copied = inputs.withColumn("action", F.lit("copy")).withColumn("variable", F.lit("z_ifc"))
+    (found,) = blend.warm_start_gaps(inputs.unionByName(copied), t.mesh_cells, t.variable_attrs).collect()
+    assert (found.cells, found.bad, found.from_background, found.from_previous, found.lost) == (8, 6, 2, 2, 2)
+
+
+def test_gaps_of_stored_states_add_up(spark, odd):
+    found = run_warm_start_gaps(spark, odd).toPandas()
+    assert len(found) and (found.bad == found.from_background + found.from_previous + found.lost).all()
+    assert (found.bad <= found.cells).all() and not found.duplicated(["case_id", "segment", "domain", "variable", "level"]).any()
+    t = Tables(spark, odd)
+    states = run_warm_start(spark, odd).join(t.storm_cases.select("case_id", "first_segment"), "case_id")
+    # A few values belong to cells that their mesh lacks; they are no cells of the nest.
+    cells = blend.nest_cells(t.mesh_cells).withColumnRenamed("cell_id", "element_id")
+    states = states.join(cells, ["case_id", "segment", "domain", "element_id"], "left_semi")
+    empty = states.where("segment > first_segment AND value IS NULL AND variable <> 'vn'").groupBy(
+        "case_id", "segment", "domain", "variable", "level").count().toPandas()
+    both = found.merge(empty[empty.variable.isin(found.variable)], how="outer").fillna({"count": 0})
+    assert (both["count"] <= both.bad).all()
