@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormnest.operators import storm, tracking
+from stormnest.operators import storm, tracking, variants
 from stormnest.operators.track import clean_track
 from stormnest.session import cut_lineage
 from stormnest.sources.products import write_product
@@ -63,3 +63,9 @@ def run_follow_storm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the simulated storm is in every stored state, how strong, and how far off the planned track."""
     t = Tables(spark, data_dir)
     return storm.follow_storm(t.grid_values, t.mesh_cells, t.storm_cases, t.track_fixes, t.variable_attrs)
+
+
+def run_compare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much corridor width and segment length change a storm: production states of its variants compared."""
+    t = Tables(spark, data_dir)
+    return variants.compare_variants(t.grid_values, t.mesh_cells, t.storm_cases, t.variable_attrs)
