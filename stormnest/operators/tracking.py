@@ -77,20 +77,27 @@ def _grid_reach(field: DataFrame, sigma_km: float) -> int:
 
 
 def _pass(field: DataFrame, value: str, axis: str, reach: int, sigma_km: float) -> DataFrame:
-    """One separable Gaussian pass along ``axis`` (ix or iy), normalised over present neighbours."""
-    offsets = F.sequence(F.lit(-reach), F.lit(reach))
-    sent = field.select("ts", "ix", "iy", F.col("lon").alias("slon"), F.col("lat").alias("slat"),
-                        F.col(value).alias("sv"), F.explode(offsets).alias("o"))
-    sent = sent.withColumn(axis, F.col(axis) + F.col("o")).drop("o").filter(F.col("sv").isNotNull())
+    """One separable Gaussian pass along ``axis`` (ix or iy), normalised over present neighbours.
+
+    Grid lines are cut into blocks of ``reach`` points. Each value goes to its own block and the two
+    beside it, where it meets all points it can reach, so a wider reach shuffles no more rows. The
+    sums end in the tasks that made the pairs, since each point belongs to one block.
+    """
+    block = F.floor(F.col(axis) / F.lit(reach))
+    across = "iy" if axis == "ix" else "ix"
+    sent = field.filter(F.col(value).isNotNull()).select(
+        "ts", across, F.col(axis).alias("_from"), F.col("lon").alias("slon"), F.col("lat").alias("slat"),
+        F.col(value).alias("sv"), F.explode(F.array(block - 1, block, block + 1)).alias("_block"))
     recv = field.select(*GRID, "lon", "lat")
-    j = sent.join(recv, on=GRID, how="inner")
+    met = recv.withColumn("_block", block).join(sent.hint("merge"), on=["ts", across, "_block"], how="inner").filter(
+        F.abs(F.col(axis) - F.col("_from")) <= reach)
     if axis == "ix":
         d_km = (F.col("slon") - F.col("lon")) * F.lit(M_PER_DEG / 1000.0) * F.cos(F.radians(F.col("lat")))
     else:
         d_km = (F.col("slat") - F.col("lat")) * F.lit(M_PER_DEG / 1000.0)
     w = F.exp(-(d_km * d_km) / F.lit(2.0 * sigma_km * sigma_km))
-    agg = j.groupBy(*GRID).agg(F.try_divide(F.sum(w * F.col("sv")), F.sum(w)).alias(value))
-    return recv.join(agg, on=GRID, how="left")
+    agg = met.groupBy("ts", across, "_block", axis).agg(F.try_divide(F.sum(w * F.col("sv")), F.sum(w)).alias(value))
+    return recv.join(agg.drop("_block").hint("merge"), on=GRID, how="left")
 
 
 def gaussian_smooth(field: DataFrame, value: str = "vorticity", sigma_km: float = DEFAULT_SMOOTH_KM) -> DataFrame:
