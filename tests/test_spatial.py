@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormnest.functions.geo import MAX_CHORD_KM, xyz_from_degrees
-from stormnest.operators.spatial import first_radius, nearest
+from stormnest.operators.spatial import first_radius, nearest, pairs_within
 
 
 def _points(spark, rows: np.ndarray, group: str, key: str):
@@ -57,3 +57,15 @@ def test_first_radius_keeps_candidates_few_on_a_fine_mesh(spark):
     points = cells.select("g", F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("z").alias("rz"))
     radius = first_radius(points, ["g"], 1, MAX_CHORD_KM).first()._r
     assert 1.0 < radius and np.pi * radius**2 < 64
+
+
+@pytest.mark.parametrize("replicate", ["left", "right"])
+def test_copied_points_are_never_broadcast(spark, capsys, replicate):
+    """Spark takes the copies for as small as the points they were made from."""
+    left = spark.range(10).select(F.lit("g").alias("g"), "id", *[F.rand(i).alias(c) for i, c in enumerate("xyz")])
+    right = left.toDF("g", "other", "rx", "ry", "rz")
+    pairs = pairs_within(left, right, ["g"], 0.5, replicate=replicate)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    far = F.sqrt((F.col("x") - F.col("rx")) ** 2 + (F.col("y") - F.col("ry")) ** 2 + (F.col("z") - F.col("rz")) ** 2)
+    assert pairs.count() == left.join(right, "g").filter(far <= 0.5).count()
