@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormnest.functions.geo import MAX_CHORD_KM, xyz_from_degrees
-from stormnest.operators.spatial import first_radius, nearest, pairs_within
+from stormnest.operators.spatial import first_radius, nearest, pairs_within, rim
 
 
 def _points(spark, rows: np.ndarray, group: str, key: str):
@@ -59,6 +59,25 @@ def test_first_radius_keeps_candidates_few_on_a_fine_mesh(spark):
     assert 1.0 < radius and np.pi * radius**2 < 64
 
 
+@pytest.mark.parametrize("k", [1, 4])
+def test_rim_holds_all_that_far_points_find(spark, k):
+    """Of a dense patch with copied points, only its rim is met from afar."""
+    rng = np.random.default_rng(7)
+    patch = np.r_[np.c_[rng.uniform(10, 12, 6000), rng.uniform(30, 32, 6000)], [[11.0, 31.0]] * 6]
+    patch = np.r_[patch, patch[:500]]
+    inner = _points(spark, patch, "g", "b").select("g", "b", *[F.col(c).alias(f"r{c}") for c in "xyz"])
+    kept = rim(inner, ["g"], F.lit(20.0), k).toPandas()
+    assert len(kept) < len(patch) / 4
+    away = _points(spark, np.r_[rng.uniform(8, 14, (100, 2)) + [0, 20], np.c_[rng.uniform(-180, 180, 100), rng.uniform(-90, 90, 100)]], "g", "a")
+    far = away.toPandas()[["x", "y", "z"]].to_numpy()
+    places = inner.toPandas()
+    apart = np.linalg.norm(far[:, None] - places[["rx", "ry", "rz"]].to_numpy()[None], axis=2)
+    far, apart = far[apart.min(axis=1) > 20.0], apart[apart.min(axis=1) > 20.0]
+    left = np.linalg.norm(far[:, None] - kept[["rx", "ry", "rz"]].to_numpy()[None], axis=2)
+    assert len(far) > 50
+    assert np.array_equal(np.sort(apart, axis=1)[:, :k], np.sort(left, axis=1)[:, :k])
+
+
 @pytest.mark.parametrize("replicate", ["left", "right"])
 def test_copied_points_are_never_broadcast(spark, capsys, replicate):
     """Spark takes the copies for as small as the points they were made from."""
