@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormnest.functions import values as fv
-from stormnest.operators.fields import VALUE_KEY, current_values, with_metadata
+from stormnest.operators.fields import VALUE_KEY, current_values, number_keys, with_metadata
 
 DATASET = ["mesh_id", "run", "ts", "written_at"]
 DEFAULT_THRESHOLD_PERCENT = 0.1
@@ -37,7 +37,13 @@ FLAG_COLUMNS = ["mesh_id", "run", "ts", "variable", "level", "element_id", "writ
 def invalid_profile(grid_values: DataFrame, variable_attrs: DataFrame,
                     parent_mesh_id: str = fv.PARENT_MESH_ID) -> DataFrame:
     """Per dataset and non-coordinate variable: total, NaN, inf, fill, invalid, valid, percent."""
-    flags = flag_invalid(grid_values.distinct(), variable_attrs, parent_mesh_id)
+    numbered = number_keys(grid_values, [*DATASET, "variable"])
+    if numbered is None:
+        once = grid_values.distinct()
+    else:
+        rows, numbers = numbered
+        once = rows.distinct().join(numbers, on="_slab", how="inner").select(*grid_values.columns)
+    flags = flag_invalid(once, variable_attrs, parent_mesh_id)
     flags = flags.filter(~F.coalesce(F.col("is_coord"), F.lit(False)))
     p = flags.groupBy(*DATASET, "variable").agg(
         F.count(F.lit(1)).alias("total"),

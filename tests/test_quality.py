@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sqlref import assert_same, run_sql
-from stormnest.operators import blend, fields, quality
+from stormnest.operators import blend, fields, outputs, quality
 from stormnest.operators import fields_sql as F
 from stormnest.operators import quality_sql as Q
 from stormnest.sources.tables import Tables
@@ -59,3 +59,21 @@ def test_profile_worked_example(spark):
     )
     row = quality.invalid_profile(gv, attrs).first()
     assert (row.total, row.nan, row.inf, row.fill, row.invalid, row.valid) == (6, 1, 1, 2, 4, 2)
+
+
+def test_numbered_rows_give_back_all_values(spark, sf001):
+    """Rows carry one number for their dataset and variable; copies and NULLs stay."""
+    values = Tables(spark, sf001).grid_values.limit(500).selectExpr("* except (run)", "if(level = 1, null, run) as run")
+    values = values.union(values.limit(50)).localCheckpoint()
+    rows, numbers = fields.number_keys(values, ["mesh_id", "run", "ts", "variable"])
+    assert set(rows.columns) == {"_slab", "level", "element_id", "value", "written_at"}
+    back = rows.join(numbers, on="_slab").select(*values.columns)
+    assert back.exceptAll(values).isEmpty() and back.count() == values.count()
+
+
+@pytest.mark.parametrize("build", [
+    lambda t: quality.invalid_profile(t.grid_values, t.variable_attrs),
+], ids=["invalid_profile"])
+def test_values_are_shuffled_by_number(spark, sf001, capsys, build):
+    build(Tables(spark, sf001)).explain()
+    assert "Exchange hashpartitioning(_slab" in capsys.readouterr().out
