@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormnest.functions import values as fv
-from stormnest.operators.fields import VALUE_KEY, current_values, number_keys, with_metadata
+from stormnest.operators.fields import VALUE_KEY, current_by_number, current_values, number_keys, with_metadata
 
 DATASET = ["mesh_id", "run", "ts", "written_at"]
 DEFAULT_THRESHOLD_PERCENT = 0.1
@@ -80,7 +80,7 @@ def invalid_verdict(profile: DataFrame, threshold_percent: float = DEFAULT_THRES
 def field_summary(grid_values: DataFrame, variable_attrs: DataFrame,
                   parent_mesh_id: str = fv.PARENT_MESH_ID) -> DataFrame:
     """Count, missing, min, mean and max of current values per mesh, run, time, variable and level."""
-    cur = current_values(grid_values)
+    cur = current_by_number(grid_values)
     m = with_metadata(cur, variable_attrs, parent_mesh_id)
     ok = fv.is_valid(F.col("value"), F.col("fill"))
     good = F.when(ok, F.col("value"))
