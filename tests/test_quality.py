@@ -74,7 +74,8 @@ def test_numbered_rows_give_back_all_values(spark, sf001):
 @pytest.mark.parametrize("build", [
     lambda t: quality.invalid_profile(t.grid_values, t.variable_attrs),
     lambda t: quality.field_summary(t.grid_values, t.variable_attrs),
-], ids=["invalid_profile", "field_summary"])
+    lambda t: fields.attach_static(t.grid_values),
+], ids=["invalid_profile", "field_summary", "attach_static"])
 def test_values_are_shuffled_by_number(spark, sf001, capsys, build):
     build(Tables(spark, sf001)).explain()
     assert "Exchange hashpartitioning(_slab" in capsys.readouterr().out
