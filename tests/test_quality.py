@@ -75,7 +75,8 @@ def test_numbered_rows_give_back_all_values(spark, sf001):
     lambda t: quality.invalid_profile(t.grid_values, t.variable_attrs),
     lambda t: quality.field_summary(t.grid_values, t.variable_attrs),
     lambda t: fields.attach_static(t.grid_values),
-], ids=["invalid_profile", "field_summary", "attach_static"])
+    lambda t: outputs.route_outputs(t.grid_values, t.output_streams, t.storm_cases),
+], ids=["invalid_profile", "field_summary", "attach_static", "route_outputs"])
 def test_values_are_shuffled_by_number(spark, sf001, capsys, build):
     build(Tables(spark, sf001)).explain()
     assert "Exchange hashpartitioning(_slab" in capsys.readouterr().out
