@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stormnest.session import checkpoint_dir, cut_lineage, small_lookup
+from stormnest.session import FILE_SIZE_FACTOR_KEY, checkpoint_dir, cut_lineage, expect_packed_files, small_lookup
 
 
 def _logical_plan(df) -> str:
@@ -29,3 +29,18 @@ def test_cut_lineage_keeps_rows_and_starts_a_fresh_plan(spark):
     assert "Join" not in plan and "parquet" in plan.lower()
     root = checkpoint_dir(spark).split(":", 1)[-1].rstrip("/")
     assert cut.inputFiles() and all(root in p for p in cut.inputFiles())
+
+
+def test_a_well_packed_table_is_not_taken_for_a_small_one(spark):
+    """300,000 rows fill some 10 MB in memory, but their file is far below Spark's limit for broadcasts."""
+    cells = cut_lineage(spark.range(300_000).select("id", F.lit("a nest with a long name").alias("mesh_id")))
+    few = cut_lineage(spark.range(10))
+    plan = lambda df: df._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" not in plan(cells.join(cells.withColumnRenamed("mesh_id", "other"), "id"))
+    assert "BroadcastHashJoin" in plan(cells.join(few, "id"))
+
+
+def test_a_size_factor_of_the_session_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(FILE_SIZE_FACTOR_KEY, "3.0")
+    assert expect_packed_files(session).conf.get(FILE_SIZE_FACTOR_KEY) == "3.0"
