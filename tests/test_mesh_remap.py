@@ -107,3 +107,19 @@ def test_identical_triangles_weigh_one(spark, sf001):
     w = remap.conservative_weights(cells, cells.withColumn("mesh_id", F.lit("copy")))
     assert w.filter("src_id = dst_id").filter(F.abs(F.col("weight") - 1) > 1e-9).count() == 0
     assert w.filter("src_id != dst_id").count() == 0
+
+
+def test_values_are_shuffled_packed_and_sum_up_by_level(spark):
+    """Two source cells of which one lacks a level and one has an invalid value."""
+    values = spark.createDataFrame(
+        [(1, "t", 1, 10.0, True), (2, "t", 1, 20.0, True), (1, "t", 2, 5.0, True), (1, "q", 1, 7.0, False), (2, "q", 1, 9.0, True),
+         (1, "z", 0, 1.0, False)], "element_id long, variable string, level int, value double, valid boolean",
+    ).select("*", F.lit("r").alias("run"), F.timestamp_seconds(F.lit(0)).alias("ts"))
+    weights = spark.createDataFrame([("m", 1, 8, 0.25), ("m", 2, 8, 0.75), ("m", 1, 9, 1.0)],
+                                    "dst_mesh_id string, src_id long, dst_id long, weight double")
+    out = remap.apply_weights(values, weights)
+    got = {(r.dst_id, r.variable, r.level): r.value for r in out.collect()}
+    assert got == {(8, "t", 1): 17.5, (8, "t", 2): 5.0, (8, "q", 1): 9.0, (8, "z", 0): None,
+                   (9, "t", 1): 10.0, (9, "t", 2): 5.0, (9, "q", 1): None, (9, "z", 0): None}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Exchange"), "single values must not be shuffled"
