@@ -56,8 +56,8 @@ eyes AS (
 )
 SELECT q.observed_track_id, q.candidate_track_id, q.mean_km, q.max_dp_hpa, q.passes AS track_ok,
        (epoch_us(m.peak_ts) - epoch_us(o.peak_ts)) / 3.6e9 AS lag_hours,
-       o.deepening AS observed_deepening, m.deepening AS model_deepening,
-       o.filling AS observed_filling, m.filling AS model_filling, e.outer_km AS eyewall_km, e.has_eye
+       o.deepening AS observed_deepening, o.filling AS observed_filling,
+       m.deepening AS model_deepening, m.filling AS model_filling, e.outer_km AS eyewall_km, e.has_eye
 FROM quality q
 LEFT JOIN life o ON o.track_id = q.observed_track_id
 LEFT JOIN life m ON m.track_id = q.candidate_track_id
