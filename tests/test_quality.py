@@ -80,3 +80,10 @@ def test_numbered_rows_give_back_all_values(spark, sf001):
 def test_values_are_shuffled_by_number(spark, sf001, capsys, build):
     build(Tables(spark, sf001)).explain()
     assert "Exchange hashpartitioning(_slab" in capsys.readouterr().out
+
+
+def test_positions_join_without_sorting_values(spark, sf001, capsys):
+    t = Tables(spark, sf001)
+    fields.attach_mesh(t.grid_values, t.variable_attrs, t.mesh_cells, t.mesh_edges).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
