@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from sqlref import assert_same, run_sql
-from stormnest.operators import blend, winds
+from stormnest.operators import blend, fields, winds
 from stormnest.operators import blend_sql as B
 from stormnest.plans.warm_jobs import run_warm_start, run_warm_start_gaps
 from stormnest.sources.tables import SCHEMAS, Tables
@@ -42,6 +43,15 @@ def test_matches_reference_sql(spark, request, folder, name, build, sql, key):
     assert_same(got, run_sql(data_dir, sql), key, rel=1e-6, abs_=1e-6)
 
 
+@pytest.mark.parametrize("name", ["project_normal"])
+def test_more_values_get_more_tasks(spark, sf001, capsys, monkeypatch, name):
+    """A task's memory stays the same while the tables grow."""
+    monkeypatch.setattr(fields, "VALUES_IN_TASK", 1000)
+    next(build for case, build, _, _ in CASES if case == name)(Tables(spark, sf001)).explain()
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_blend_weight_ramp(spark):
     """Targets every 0.05 degrees on the equator; the previous mesh covers the first seven,
     the last of them in boundary row 3, so the overlap ends at target 5."""
