@@ -43,7 +43,7 @@ def test_matches_reference_sql(spark, request, folder, name, build, sql, key):
     assert_same(got, run_sql(data_dir, sql), key, rel=1e-6, abs_=1e-6)
 
 
-@pytest.mark.parametrize("name", ["project_normal", "rebuild_normal_wind"])
+@pytest.mark.parametrize("name", ["project_normal", "remap_idw", "rebuild_normal_wind"])
 def test_more_values_get_more_tasks(spark, sf001, capsys, monkeypatch, name):
     """A task's memory stays the same while the tables grow."""
     monkeypatch.setattr(fields, "VALUES_IN_TASK", 1000)
